@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import checks, marts
+from starloom.plans import checks, marts, reports
 from starloom.plans.star import Star
 from starloom.sources.raw import RawTables
 from starloom.sources.store import TableStore, publish_view
@@ -21,6 +21,10 @@ def _star(spark: SparkSession, raw_dir: str) -> Star:
     return Star(RawTables(spark, raw_dir))
 
 
+def _raw(spark: SparkSession, raw_dir: str) -> RawTables:
+    return RawTables(spark, raw_dir)
+
+
 def store(spark: SparkSession) -> TableStore:
     """The table store under the session's shared workspace."""
     return TableStore(spark, f"{workspace_root(spark)}/starloom/warehouse")
@@ -111,3 +115,135 @@ def quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = _star(spark, raw_dir)
     tables = {name: getattr(s, name) for name in ("stg_orders", "fct_order_items", "fct_payments", "dim_customers", "dim_products", "dim_sellers")}
     return checks.quality_suite(tables)
+
+
+# -- reports -------------------------------------------------------------------
+
+
+def monthly_revenue_late_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.monthly_revenue_late_rate(r.shop_orders, r.order_items)
+
+
+def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.seller_performance(r.order_items, r.shop_orders, r.order_reviews)
+
+
+def category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.category_revenue(r.order_items, r.shop_orders, r.products, r.product_category_translation)
+
+
+def state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.state_revenue(r.shop_orders, r.order_items, r.customers)
+
+
+def payment_type_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.payment_type_mix(r.order_payments, r.shop_orders)
+
+
+def installment_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.installment_profile(_raw(spark, raw_dir).order_payments)
+
+
+def review_score_by_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.review_score_by_delay(r.order_reviews, r.shop_orders)
+
+
+def negative_review_rate_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.negative_review_rate_by_category(r.order_reviews, r.order_items, r.products, r.product_category_translation)
+
+
+def repeat_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.repeat_customers(r.shop_orders, r.customers)
+
+
+def customer_rfm(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.customer_rfm(r.shop_orders, r.customers, r.order_payments)
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.cohort_retention(r.shop_orders, r.customers)
+
+
+def order_status_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.order_status_funnel(_raw(spark, raw_dir).shop_orders)
+
+
+def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.top_products_per_category(r.order_items, r.products, r.product_category_translation)
+
+
+def top_sellers_per_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.top_sellers_per_state(r.order_items, r.sellers)
+
+
+def freight_by_route(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.freight_by_route(r.order_items, r.shop_orders, r.sellers, r.customers)
+
+
+def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.seller_customer_distance(r.order_items, r.shop_orders, r.sellers, r.customers, r.geolocation)
+
+
+def delivery_time_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.delivery_time_percentiles(r.shop_orders, r.customers)
+
+
+def purchase_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.purchase_heatmap(_raw(spark, raw_dir).shop_orders)
+
+
+def order_lifecycle_lags(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.order_lifecycle_lags(_raw(spark, raw_dir).shop_orders)
+
+
+def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.basket_size_distribution(r.order_items, r.shop_orders)
+
+
+def product_pair_cooccurrence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.product_pair_cooccurrence(_raw(spark, raw_dir).order_items)
+
+
+def seller_rolling_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.seller_rolling_revenue(r.order_items, r.shop_orders)
+
+
+def cumulative_revenue_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.cumulative_revenue_by_day(r.order_items, r.shop_orders)
+
+
+def orphan_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    names = {t for rel in reports.RAW_RELATIONSHIPS for t in (rel[0], rel[2])}
+    return reports.orphan_report({n: r.table(n) for n in names})
+
+
+def duplicate_review_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.duplicate_review_report(_raw(spark, raw_dir).order_reviews)
+
+
+def order_value_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return reports.order_value_reconciliation(r.order_items, r.order_payments)
+
+
+def geolocation_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.geolocation_outliers(_raw(spark, raw_dir).geolocation)
