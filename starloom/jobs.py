@@ -247,3 +247,53 @@ def order_value_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def geolocation_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.geolocation_outliers(_raw(spark, raw_dir).geolocation)
+
+
+# -- order status history ------------------------------------------------------
+
+import logging  # noqa: E402
+
+from starloom.plans import order_history  # noqa: E402
+
+log = logging.getLogger("starloom")
+
+SNAPSHOTS = "snapshots"
+
+
+def _write_history(spark: SparkSession, history: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    s = store(spark)
+    s.replace(rejected, SNAPSHOTS, f"{name}_rejected_keys")
+    n = s.read(SNAPSHOTS, f"{name}_rejected_keys").count()
+    if n:
+        log.warning("%s: %d order ids rejected (two different rows in one extract)", name, n)
+    s.replace(history.select(*order_history.HISTORY_COLUMNS), SNAPSHOTS, name)
+    return s.read(SNAPSHOTS, name)
+
+
+def scd2_initial(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """History of the earliest weekly extract: one open version per order."""
+    feed = _raw(spark, raw_dir).order_status_feed
+    first = order_history.run_times(feed)[0]
+    hist, rejected = order_history.initial_history(feed, first)
+    return _write_history(spark, hist, rejected, "scd2_initial")
+
+
+def scd2_apply(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The second weekly extract applied to the history of the first."""
+    feed = _raw(spark, raw_dir).order_status_feed
+    runs = order_history.run_times(feed)
+    base = scd2_initial(spark, raw_dir)
+    hist, rejected = order_history.apply_extract(base, feed, runs[1])
+    return _write_history(spark, hist, rejected, "scd2_apply")
+
+
+def order_status_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Type-2 history of order status and delivery time over every weekly extract."""
+    feed = _raw(spark, raw_dir).order_status_feed
+    hist, rejected = order_history.full_history(feed)
+    return _write_history(spark, hist, rejected, "order_status_history")
+
+
+def status_transition_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Status pairs of consecutive versions of each order, counted."""
+    return order_history.status_transition_counts(order_status_snapshot(spark, raw_dir))
