@@ -297,3 +297,21 @@ def order_status_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
 def status_transition_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Status pairs of consecutive versions of each order, counted."""
     return order_history.status_transition_counts(order_status_snapshot(spark, raw_dir))
+
+
+# -- ingestion -------------------------------------------------------------------
+
+from starloom.plans import ingestion  # noqa: E402
+
+
+def review_file_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the landed review files (``landing_lines``) and report per file."""
+    return ingestion.load_review_files(spark, _raw(spark, raw_dir).landing_lines, store(spark)).report
+
+
+def source_freshness(spark: SparkSession, raw_dir: str, now: str = "2023-12-22 06:00:00") -> DataFrame:
+    """Age of each raw table's newest load stamp against the 24 h / 72 h limits."""
+    from starloom.operators.quality import freshness
+
+    r = _raw(spark, raw_dir)
+    return freshness({name: r.table(name) for name in ingestion.schemas.RAW_SCHEMAS}, now)
