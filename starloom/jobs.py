@@ -9,6 +9,7 @@ and return the written table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans import checks, marts, reports
 from starloom.plans.star import Star
@@ -315,3 +316,90 @@ def source_freshness(spark: SparkSession, raw_dir: str, now: str = "2023-12-22 0
 
     r = _raw(spark, raw_dir)
     return freshness({name: r.table(name) for name in ingestion.schemas.RAW_SCHEMAS}, now)
+
+
+def build_star(spark: SparkSession, raw_dir: str, at: str = "2023-12-21 04:00:00") -> DataFrame:
+    """Build the star from the raw tables and return rows written per relation.
+
+    The quality suite's result is stored as ``audit.quality_suite``.
+    """
+    from starloom.plans.pipeline import build_star as build
+
+    return build(spark, _raw(spark, raw_dir), store(spark), at).counts
+
+
+# -- approximate reports ---------------------------------------------------------------
+
+from starloom.plans import approx  # noqa: E402
+
+
+def approx_distinct_buyers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_state(_raw(spark, raw_dir).customers)
+
+
+def approx_top_city_per_prefix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_top_city_per_prefix(_raw(spark, raw_dir).geolocation)
+
+
+def approx_delivery_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return approx.approx_delivery_quantiles(r.shop_orders, r.customers)
+
+
+def approx_heavy_hitter_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(_raw(spark, raw_dir).order_items)
+
+
+# -- graph, clustering and models -------------------------------------------------------
+
+from starloom.plans import models  # noqa: E402
+
+
+def product_cooccurrence_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products grouped into components linked by shared orders."""
+    from starloom.operators.graph import components
+
+    items = _raw(spark, raw_dir).order_items.select("order_id", "product_id")
+    return components(items, "product_id", "order_id")
+
+
+def geo_kmeans_regions(spark: SparkSession, raw_dir: str, k: int = 20) -> DataFrame:
+    """Prefix centroids inside the country box clustered into ``k`` delivery regions."""
+    from starloom.operators.geo import in_box
+    from starloom.operators.kmeans import kmeans
+
+    cents = reports.prefix_centroids(_raw(spark, raw_dir).geolocation)
+    pts = cents.where(in_box("latitude", "longitude", *reports.COUNTRY_BOX) & F.col("zip_code_prefix").isNotNull())
+    start = [(r["latitude"], r["longitude"]) for r in pts.orderBy("zip_code_prefix").limit(k).collect()]
+    assigned, centres = kmeans(pts, "zip_code_prefix", "latitude", "longitude", start)
+    table = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(centres)], "region bigint, centre_lat double, centre_lng double")
+    return assigned.join(F.broadcast(table), assigned["cluster"] == table["region"]).select("zip_code_prefix", "region", "centre_lat", "centre_lng")
+
+
+def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return models.late_delivery_model(r.shop_orders, r.order_items, r.customers, r.sellers, r.products)
+
+
+def delivery_days_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return models.delivery_days_regression(r.shop_orders, r.order_items, r.customers, r.sellers, r.products)
+
+
+def negative_review_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return models.negative_review_model(r.order_reviews, r.shop_orders, r.order_items)
+
+
+def review_text_sentiment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.review_text_sentiment(_raw(spark, raw_dir).order_reviews)
+
+
+def repurchase_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return models.repurchase_model(r.shop_orders, r.customers, r.order_payments)
+
+
+def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return models.category_demand_forecast(r.order_items, r.shop_orders, r.products, r.product_category_translation)
