@@ -37,8 +37,8 @@ def order_features(orders: DataFrame, items: DataFrame, customers: DataFrame, se
         (F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")).cast("double").alias("vol"),
         F.col("product_photos_qty").cast("double").alias("photos"),
     ).where(F.col("product_id").isNotNull()).dropDuplicates(["product_id"])
-    s = clean.sellers_by_state(sellers).select("seller_id", "seller_state")
-    c = clean.customers_by_state(customers).select("customer_id", "customer_state")
+    s = clean.sellers_by_state(sellers).select("seller_id", "seller_state", "seller_zip_code_prefix")
+    c = clean.customers_by_state(customers).select("customer_id", "customer_state", "customer_zip_code_prefix")
     ij = i.join(p, "product_id", "left").join(s, "seller_id", "left")
     basket = ij.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"),
@@ -49,6 +49,7 @@ def order_features(orders: DataFrame, items: DataFrame, customers: DataFrame, se
         F.sum("vol").alias("volume_sum"),
         F.max("photos").alias("photos_max"),
         F.min("seller_state").alias("seller_state"),
+        F.min("seller_zip_code_prefix").alias("seller_prefix"),
         F.min("shipping_limit_date").alias("ship_limit"),
     )
     f = o.join(basket, "order_id", "left").join(c, "customer_id", "left")
@@ -78,6 +79,8 @@ NUMERIC = ["same_state", "promised_days", "ship_limit_days", "month", "weekday",
 
 
 def _encoders(cats: list[str]):
+    if not cats:
+        return [], None
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     ohe = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep")
     return idx, ohe
@@ -86,7 +89,7 @@ def _encoders(cats: list[str]):
 def _tabular_pipeline(numeric: list[str], cats: list[str], learner) -> Pipeline:
     idx, ohe = _encoders(cats)
     assemble = VectorAssembler(inputCols=[*numeric, *[f"{c}_oh" for c in cats]], outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[*idx, ohe, assemble, learner])
+    return Pipeline(stages=[*idx, *([ohe] if ohe else []), assemble, learner])
 
 
 def _probability(name: str) -> Column:
@@ -108,14 +111,17 @@ def late_delivery_model(orders: DataFrame, items: DataFrame, customers: DataFram
 
 
 def delivery_days_regression(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
-    """``order_id, predicted_days`` for held-out delivered orders: calendar days purchase -> delivery."""
+    """``order_id, predicted_days`` for held-out delivered orders: calendar days purchase -> delivery.
+
+    Gradient-boosted trees with absolute loss, so predictions track the
+    conditional median that absolute error rewards.
+    """
     f = order_features(orders, items, customers, sellers, products)
     labelled = f.withColumn("label", calendar_days("order_delivered_customer_date", "order_purchase_timestamp").cast("double")).where(
         F.col("label").isNotNull() & (F.col("label") >= 0)
     )
-    model = _tabular_pipeline(
-        NUMERIC, ["customer_state", "seller_state"], GBTRegressor(maxIter=40, maxDepth=4, seed=7, lossType="absolute")
-    ).fit(labelled.where(~held_out("order_id")))
+    learner = GBTRegressor(maxIter=40, maxDepth=4, seed=7, lossType="absolute")
+    model = _tabular_pipeline(NUMERIC, ["customer_state", "seller_state"], learner).fit(labelled.where(~held_out("order_id")))
     return model.transform(labelled.where(held_out("order_id"))).select("order_id", F.col("prediction").alias("predicted_days"))
 
 
