@@ -8,7 +8,7 @@ from starloom.functions.columns import (
     normalized_status,
     strictly_later,
 )
-from starloom.functions.aggregates import most_frequent
+from starloom.functions.aggregates import most_frequent, pick_most_frequent
 
 __all__ = [
     "calendar_days",
@@ -16,6 +16,7 @@ __all__ = [
     "haversine_km",
     "month_start",
     "most_frequent",
+    "pick_most_frequent",
     "normalized_status",
     "strictly_later",
 ]

@@ -403,3 +403,16 @@ def repurchase_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     r = _raw(spark, raw_dir)
     return models.category_demand_forecast(r.order_items, r.shop_orders, r.products, r.product_category_translation)
+
+
+FRESHNESS_NOW = "2023-12-22 06:00:00"
+
+
+def _freshness_sql() -> str:
+    from starloom.operators.quality import freshness_sql
+
+    return freshness_sql(list(ingestion.schemas.RAW_SCHEMAS), FRESHNESS_NOW)
+
+
+# DuckDB SQL stating source_freshness over the raw tables, used by the tests.
+SOURCE_FRESHNESS_SQL = _freshness_sql()

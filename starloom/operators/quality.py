@@ -188,3 +188,16 @@ def freshness(
         .when(F.col("age_hours") > warn_after_hours, "warn")
         .otherwise("pass"),
     )
+
+
+def freshness_sql(tables: list[str], now: str, warn_after_hours: float = 24, error_after_hours: float = 72) -> str:
+    """DuckDB SQL stating ``freshness`` over ``tables``, used by the tests."""
+    parts = " UNION ALL ".join(f"SELECT '{t}' AS table_name, max(_loaded_at) AS max_loaded_at FROM {t}" for t in tables)
+    return f"""
+    WITH m AS ({parts}),
+    a AS (SELECT *, (epoch_us(TIMESTAMP '{now}') - epoch_us(max_loaded_at)) / 3600e6 AS age_hours FROM m)
+    SELECT table_name, max_loaded_at, age_hours,
+           CASE WHEN max_loaded_at IS NULL OR age_hours > {error_after_hours} THEN 'error'
+                WHEN age_hours > {warn_after_hours} THEN 'warn' ELSE 'pass' END AS status
+    FROM a
+    """

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.aggregates import most_frequent
+
 
 def approx_distinct(col: str, rsd: float = 0.01) -> Column:
     """HyperLogLog++ distinct count; ``rsd`` is the relative standard deviation."""
@@ -32,6 +34,4 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float) -> DataFrame:
 def top_value(df: DataFrame, by: str, col: str, out: str) -> DataFrame:
     """Most frequent ``col`` per ``by`` from counts per (by, value): two small aggregations,
     so a group with many rows is counted in parallel before its values meet."""
-    counts = df.groupBy(by, col).agg(F.count(F.lit(1)).alias("n"))
-    best = F.max_by(F.col(col), F.struct(F.col("n"), F.col(col).isNotNull(), F.col(col)))
-    return counts.groupBy(by).agg(best.alias(out))
+    return most_frequent(df, by, col, out)

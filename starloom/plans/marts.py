@@ -99,19 +99,111 @@ def geo_centroid(stg_geolocation: DataFrame) -> DataFrame:
 
 
 def most_frequent_city(stg_geolocation: DataFrame) -> DataFrame:
-    return stg_geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix")).agg(
-        most_frequent("geolocation_city").alias("city")
-    )
+    """Most frequent city per prefix over the distinct geolocation rows."""
+    renamed = stg_geolocation.withColumnRenamed("geolocation_zip_code_prefix", "zip_code_prefix")
+    return most_frequent(renamed, "zip_code_prefix", "geolocation_city", "city")
 
 
 def dim_geolocation(stg_geolocation: DataFrame) -> DataFrame:
     """One row per prefix: centroid, most frequent city and most frequent state.
 
-    City and state are chosen independently, in the same single aggregation.
+    City and state are chosen independently.  The three aggregations all end
+    partitioned by prefix, so their null-safe joins on it need no further
+    shuffle.
     """
-    return stg_geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix")).agg(
-        F.avg("geolocation_lat").alias("latitude"),
-        F.avg("geolocation_lng").alias("longitude"),
-        most_frequent("geolocation_city").alias("city"),
-        most_frequent("geolocation_state").alias("state"),
-    )
+    g = stg_geolocation.withColumnRenamed("geolocation_zip_code_prefix", "zip_code_prefix")
+    cent = centroid(g, "zip_code_prefix", "geolocation_lat", "geolocation_lng")
+    city = most_frequent(g, "zip_code_prefix", "geolocation_city", "city").withColumnRenamed("zip_code_prefix", "__z1")
+    state = most_frequent(g, "zip_code_prefix", "geolocation_state", "state").withColumnRenamed("zip_code_prefix", "__z2")
+    j = cent.join(city, cent["zip_code_prefix"].eqNullSafe(city["__z1"])).join(state, cent["zip_code_prefix"].eqNullSafe(state["__z2"]))
+    return j.select("zip_code_prefix", "latitude", "longitude", "city", "state")
+
+
+# DuckDB SQL stating the same results over the raw tables, used by the tests.
+
+FCT_ORDER_ITEMS_SQL = """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, o.customer_id,
+       o.order_purchase_timestamp::DATE AS order_date, o.order_status,
+       date_diff('day', o.order_purchase_timestamp::DATE, o.order_delivered_customer_date::DATE)::BIGINT AS delivery_days,
+       CASE WHEN o.order_id IS NULL THEN NULL
+            ELSE coalesce(o.order_delivered_customer_date > o.order_estimated_delivery_date, false) END AS is_late_delivery,
+       i.price, i.freight_value, i.price + i.freight_value AS total_item_value
+FROM order_items i LEFT JOIN shop_orders o ON i.order_id = o.order_id
+"""
+
+FCT_PAYMENTS_SQL = """
+SELECT p.order_id, p.payment_sequential, p.payment_type, p.payment_installments,
+       o.order_purchase_timestamp::DATE AS order_date, p.payment_value
+FROM order_payments p LEFT JOIN shop_orders o ON p.order_id = o.order_id
+"""
+
+DIM_CUSTOMERS_SQL = """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state FROM customers
+"""
+
+DIM_SELLERS_SQL = """
+SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state FROM sellers
+"""
+
+DIM_PRODUCTS_SQL = """
+SELECT p.product_id, p.product_category_name,
+       coalesce(t.string_field_1, p.product_category_name) AS product_category_name_english,
+       p.product_name_lenght AS product_name_length, p.product_description_lenght AS product_description_length,
+       p.product_photos_qty, p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm
+FROM products p LEFT JOIN product_category_translation t ON p.product_category_name = t.string_field_0
+"""
+
+DATE_SPINE_SQL = """
+SELECT d::DATE AS date_day
+FROM (SELECT min(order_purchase_timestamp::DATE) AS lo, max(order_purchase_timestamp::DATE) AS hi FROM shop_orders) b,
+     generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)
+WHERE b.lo IS NOT NULL
+"""
+
+DIM_DATE_SQL = """
+SELECT date_day, year(date_day)::BIGINT AS year, month(date_day)::BIGINT AS month, day(date_day)::BIGINT AS day,
+       quarter(date_day)::BIGINT AS quarter, (dayofweek(date_day) + 1)::BIGINT AS day_of_week,
+       strftime(date_day, '%B') AS month_name, strftime(date_day, '%A') AS day_name,
+       dayofweek(date_day) IN (0, 6) AS is_weekend
+FROM (""" + DATE_SPINE_SQL + """)
+"""
+
+GEO_CENTROID_SQL = """
+SELECT geolocation_zip_code_prefix AS zip_code_prefix, avg(geolocation_lat) AS latitude, avg(geolocation_lng) AS longitude
+FROM (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state FROM geolocation)
+GROUP BY 1
+"""
+
+_TOP_PER_PREFIX = """
+ranked_{c} AS (
+  SELECT geolocation_zip_code_prefix AS z, geolocation_{c} AS v,
+         row_number() OVER (PARTITION BY geolocation_zip_code_prefix
+                            ORDER BY count(*) DESC, geolocation_{c} IS NULL, geolocation_{c}) AS rn
+  FROM g GROUP BY geolocation_zip_code_prefix, geolocation_{c})
+"""
+
+MOST_FREQUENT_VALUE_SQL = (
+    """
+WITH g AS (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state FROM geolocation),
+"""
+    + _TOP_PER_PREFIX.format(c="city")
+    + """
+SELECT z AS zip_code_prefix, v AS city FROM ranked_city WHERE rn = 1
+"""
+)
+
+DIM_GEOLOCATION_SQL = (
+    """
+WITH g AS (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state FROM geolocation),
+"""
+    + _TOP_PER_PREFIX.format(c="city")
+    + ","
+    + _TOP_PER_PREFIX.format(c="state")
+    + """,
+cent AS (SELECT geolocation_zip_code_prefix AS z, avg(geolocation_lat) AS latitude, avg(geolocation_lng) AS longitude FROM g GROUP BY 1)
+SELECT cent.z AS zip_code_prefix, latitude, longitude, c.v AS city, s.v AS state
+FROM cent
+JOIN ranked_city c ON c.z IS NOT DISTINCT FROM cent.z AND c.rn = 1
+JOIN ranked_state s ON s.z IS NOT DISTINCT FROM cent.z AND s.rn = 1
+"""
+)

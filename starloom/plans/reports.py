@@ -476,3 +476,264 @@ def geolocation_outliers(geolocation: DataFrame, max_km: float = 200.0) -> DataF
         (~in_box("geolocation_lat", "geolocation_lng", *COUNTRY_BOX)).alias("outside_box"),
     )
     return j.where(F.col("outside_box") | (F.col("distance_km") > max_km))
+
+
+# DuckDB SQL stating the same results over the raw tables, used by the tests.
+
+_CLEAN = """
+o0 AS (SELECT DISTINCT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+              order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date FROM shop_orders),
+o AS (SELECT * REPLACE (lower(trim(order_status)) AS order_status) FROM o0
+      WHERE order_id IN (SELECT order_id FROM o0 GROUP BY order_id HAVING count(*) = 1)),
+i AS (SELECT DISTINCT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value FROM order_items),
+p AS (SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value FROM order_payments),
+r AS (SELECT DISTINCT review_id, order_id, review_score, review_comment_title, review_comment_message,
+             review_creation_date, review_answer_timestamp FROM order_reviews),
+cs AS (SELECT customer_id, min(customer_state) AS customer_state FROM customers WHERE customer_id IS NOT NULL GROUP BY 1),
+ss AS (SELECT seller_id, min(seller_state) AS seller_state FROM sellers WHERE seller_id IS NOT NULL GROUP BY 1),
+tr AS (SELECT string_field_0 AS cat, min(string_field_1) AS en FROM product_category_translation GROUP BY 1),
+pc AS (SELECT pr.product_id, min(coalesce(tr.en, pr.product_category_name, 'unknown')) AS category
+       FROM products pr LEFT JOIN tr ON pr.product_category_name = tr.cat WHERE pr.product_id IS NOT NULL GROUP BY 1),
+ic AS (SELECT i.*, coalesce(pc.category, 'unknown') AS category FROM i LEFT JOIN pc ON i.product_id = pc.product_id),
+per AS (SELECT DISTINCT customer_id, customer_unique_id FROM customers WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL),
+po AS (SELECT o.*, per.customer_unique_id FROM o JOIN per ON o.customer_id = per.customer_id)
+"""
+
+MONTHLY_REVENUE_LATE_RATE_SQL = f"""
+WITH {_CLEAN},
+io AS (SELECT order_id, count(*) AS n, sum(price) AS rev, sum(freight_value) AS fr FROM i GROUP BY 1)
+SELECT date_trunc('month', o.order_purchase_timestamp)::DATE AS month, count(*) AS orders,
+       coalesce(sum(io.n), 0)::BIGINT AS items, sum(io.rev) AS revenue, sum(io.fr) AS freight,
+       count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date)::DOUBLE
+         / nullif(count(*) FILTER (WHERE order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL), 0) AS late_rate
+FROM o LEFT JOIN io ON o.order_id = io.order_id
+WHERE o.order_purchase_timestamp IS NOT NULL
+GROUP BY 1
+"""
+
+STATE_REVENUE_SQL = f"""
+WITH {_CLEAN},
+c1 AS (SELECT customer_id, customer_unique_id AS uid, customer_state FROM (
+         SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY customer_state NULLS LAST, customer_unique_id NULLS FIRST,
+                                      customer_zip_code_prefix NULLS FIRST, customer_city NULLS FIRST) AS k
+         FROM customers WHERE customer_id IS NOT NULL) WHERE k = 1),
+io AS (SELECT order_id, sum(price) AS rev FROM i GROUP BY 1)
+SELECT c1.customer_state, count(DISTINCT c1.uid) AS buyers, count(*) AS orders, sum(io.rev) AS revenue
+FROM o LEFT JOIN c1 ON o.customer_id = c1.customer_id LEFT JOIN io ON o.order_id = io.order_id
+GROUP BY 1
+"""
+
+PAYMENT_TYPE_MIX_SQL = f"""
+WITH {_CLEAN},
+g AS (SELECT date_trunc('month', o.order_purchase_timestamp)::DATE AS month, p.payment_type, count(*) AS payments,
+             sum(p.payment_value) AS value, avg(p.payment_installments) AS avg_installments
+      FROM p LEFT JOIN o ON p.order_id = o.order_id GROUP BY 1, 2)
+SELECT *, value / nullif(sum(value) OVER (PARTITION BY month), 0) AS share_of_value FROM g
+"""
+
+INSTALLMENT_PROFILE_SQL = f"""
+WITH {_CLEAN}
+SELECT payment_installments, count(*) AS payments, sum(payment_value) AS value, avg(payment_value) AS avg_value
+FROM p WHERE payment_type = 'credit_card' GROUP BY 1
+"""
+
+REVIEW_SCORE_BY_DELAY_SQL = f"""
+WITH {_CLEAN},
+ob AS (SELECT order_id, date_diff('day', order_estimated_delivery_date::DATE, order_delivered_customer_date::DATE) AS d FROM o
+       WHERE order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL)
+SELECT CASE WHEN d <= 0 THEN 'early_or_on_time' WHEN d <= 3 THEN '1-3' WHEN d <= 7 THEN '4-7' WHEN d <= 14 THEN '8-14' ELSE '15+' END AS bucket,
+       count(*) AS reviews, avg(review_score) AS avg_score,
+       count(*) FILTER (WHERE review_score <= 2)::DOUBLE / nullif(count(review_score), 0) AS negative_share
+FROM r JOIN ob ON r.order_id = ob.order_id GROUP BY 1
+"""
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+WITH {_CLEAN},
+g AS (SELECT date_trunc('month', order_purchase_timestamp)::DATE AS month, order_status, count(*) AS orders FROM o GROUP BY 1, 2)
+SELECT *, orders / sum(orders) OVER (PARTITION BY month) AS share FROM g
+"""
+
+PURCHASE_HEATMAP_SQL = f"""
+WITH {_CLEAN}
+SELECT (dayofweek(order_purchase_timestamp) + 1)::BIGINT AS day_of_week, hour(order_purchase_timestamp)::BIGINT AS hour, count(*) AS orders
+FROM o WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {_CLEAN},
+b AS (SELECT order_id, count(DISTINCT order_item_id) AS n FROM i GROUP BY 1)
+SELECT coalesce(b.n, 0)::BIGINT AS basket_size, count(*) AS orders FROM o LEFT JOIN b ON o.order_id = b.order_id GROUP BY 1
+"""
+
+PRODUCT_PAIR_COOCCURRENCE_SQL = f"""
+WITH {_CLEAN},
+op AS (SELECT DISTINCT order_id, product_id FROM i WHERE product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+FROM op a JOIN op b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+TOP_SELLERS_PER_STATE_SQL = f"""
+WITH {_CLEAN},
+g AS (SELECT ss.seller_state, i.seller_id, sum(price) AS revenue, count(*) AS items FROM i JOIN ss ON i.seller_id = ss.seller_id GROUP BY 1, 2),
+rk AS (SELECT *, row_number() OVER (PARTITION BY seller_state ORDER BY revenue DESC NULLS LAST, seller_id) AS rank FROM g)
+SELECT seller_state, rank::BIGINT AS rank, seller_id, revenue, items FROM rk WHERE rank <= 3
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH {_CLEAN},
+g AS (SELECT category, product_id, sum(price) AS revenue, count(*) AS items FROM ic WHERE product_id IS NOT NULL GROUP BY 1, 2),
+rk AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product_id) AS rank FROM g)
+SELECT category, rank::BIGINT AS rank, product_id, revenue, items FROM rk WHERE rank <= 5
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+WITH {_CLEAN}
+SELECT year(o.order_purchase_timestamp)::BIGINT AS year, ic.category, count(*) AS items, sum(ic.price) AS revenue,
+       count(DISTINCT ic.order_id) AS orders
+FROM ic JOIN o ON ic.order_id = o.order_id GROUP BY 1, 2
+"""
+
+NEGATIVE_REVIEW_RATE_BY_CATEGORY_SQL = f"""
+WITH {_CLEAN},
+oc AS (SELECT DISTINCT order_id, category FROM ic)
+SELECT oc.category, count(*) AS reviews, count(*) FILTER (WHERE review_score <= 2) AS negative,
+       count(*) FILTER (WHERE review_score <= 2)::DOUBLE / nullif(count(review_score), 0) AS negative_rate
+FROM r JOIN oc ON r.order_id = oc.order_id GROUP BY 1
+"""
+
+FREIGHT_BY_ROUTE_SQL = f"""
+WITH {_CLEAN},
+v AS (SELECT ss.seller_state, cs.customer_state, i.price, i.freight_value
+      FROM i JOIN o ON i.order_id = o.order_id JOIN cs ON o.customer_id = cs.customer_id JOIN ss ON i.seller_id = ss.seller_id)
+SELECT seller_state, customer_state, count(*) AS items, avg(freight_value) AS avg_freight,
+       sum(freight_value) FILTER (WHERE price > 0 AND freight_value IS NOT NULL)
+         / sum(price) FILTER (WHERE price > 0 AND freight_value IS NOT NULL) AS freight_ratio
+FROM v GROUP BY 1, 2
+"""
+
+SELLER_PERFORMANCE_SQL = f"""
+WITH {_CLEAN},
+so AS (SELECT seller_id, order_id, count(*) AS n, sum(price) AS rev FROM i GROUP BY 1, 2),
+rv AS (SELECT order_id, sum(review_score) AS s, count(review_score) AS c FROM r GROUP BY 1)
+SELECT so.seller_id, count(*) AS orders, sum(so.n)::BIGINT AS items, sum(so.rev) AS revenue,
+       avg(date_diff('day', o.order_purchase_timestamp::DATE, o.order_delivered_customer_date::DATE)) AS avg_delivery_days,
+       count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date)::DOUBLE
+         / nullif(count(*) FILTER (WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL), 0) AS late_rate,
+       sum(rv.s)::DOUBLE / nullif(sum(rv.c), 0) AS avg_review_score
+FROM so JOIN o ON so.order_id = o.order_id LEFT JOIN rv ON so.order_id = rv.order_id
+GROUP BY 1
+"""
+
+REPEAT_CUSTOMERS_SQL = f"""
+WITH {_CLEAN}
+SELECT customer_unique_id, count(DISTINCT order_id) AS orders, min(order_purchase_timestamp) AS first_purchase,
+       max(order_purchase_timestamp) AS last_purchase
+FROM po GROUP BY 1 HAVING count(DISTINCT order_id) >= 2
+"""
+
+CUSTOMER_RFM_SQL = f"""
+WITH {_CLEAN},
+paid AS (SELECT order_id, sum(payment_value) AS v FROM p GROUP BY 1)
+SELECT customer_unique_id, date_diff('day', max(order_purchase_timestamp)::DATE, DATE '2023-12-20')::BIGINT AS recency_days,
+       count(DISTINCT po.order_id) AS frequency, coalesce(sum(paid.v), 0) AS monetary
+FROM po LEFT JOIN paid ON po.order_id = paid.order_id
+WHERE order_status = 'delivered' GROUP BY 1
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH {_CLEAN},
+am AS (SELECT DISTINCT customer_unique_id, date_trunc('month', order_purchase_timestamp)::DATE AS m FROM po WHERE order_purchase_timestamp IS NOT NULL),
+co AS (SELECT customer_unique_id, min(m) AS cohort FROM am GROUP BY 1),
+sz AS (SELECT cohort, count(*) AS cohort_size FROM co GROUP BY 1),
+ac AS (SELECT co.cohort, date_diff('month', co.cohort, am.m)::BIGINT AS month_offset, count(*) AS active
+       FROM am JOIN co USING (customer_unique_id) GROUP BY 1, 2)
+SELECT ac.cohort, month_offset, active, cohort_size, active::DOUBLE / cohort_size AS retention FROM ac JOIN sz USING (cohort)
+"""
+
+ORDER_LIFECYCLE_LAGS_SQL = f"""
+WITH {_CLEAN}
+SELECT date_trunc('month', order_purchase_timestamp)::DATE AS month, count(*) AS orders,
+       avg(epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp)) / 3600e6 AS approve_hours,
+       avg(epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at)) / 3600e6 AS carrier_hours,
+       avg(epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date)) / 3600e6 AS deliver_hours
+FROM o GROUP BY 1
+"""
+
+DELIVERY_TIME_PERCENTILES_SQL = f"""
+WITH {_CLEAN},
+d AS (SELECT cs.customer_state, date_diff('day', order_purchase_timestamp::DATE, order_delivered_customer_date::DATE) AS dd
+      FROM o LEFT JOIN cs ON o.customer_id = cs.customer_id WHERE order_delivered_customer_date IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY customer_state ORDER BY dd) AS pos, count(*) OVER (PARTITION BY customer_state) AS n FROM d)
+SELECT customer_state, any_value(n) AS orders,
+       max(dd) FILTER (WHERE pos = ceil(0.5 * n))::BIGINT AS p50_days,
+       max(dd) FILTER (WHERE pos = ceil(0.9 * n))::BIGINT AS p90_days, max(dd)::BIGINT AS max_days
+FROM k GROUP BY 1
+"""
+
+SELLER_ROLLING_REVENUE_SQL = f"""
+WITH {_CLEAN},
+d AS (SELECT i.seller_id, o.order_purchase_timestamp::DATE AS day, sum(i.price) AS revenue
+      FROM i JOIN o ON i.order_id = o.order_id WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT seller_id, day, revenue,
+       sum(coalesce(revenue, 0)) OVER (PARTITION BY seller_id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS revenue_7d
+FROM d
+"""
+
+CUMULATIVE_REVENUE_BY_DAY_SQL = f"""
+WITH {_CLEAN},
+b AS (SELECT min(order_purchase_timestamp::DATE) AS lo, max(order_purchase_timestamp::DATE) AS hi FROM shop_orders),
+days AS (SELECT g.d::DATE AS day FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)),
+rev AS (SELECT o.order_purchase_timestamp::DATE AS day, sum(i.price) AS rev FROM i JOIN o ON i.order_id = o.order_id GROUP BY 1),
+x AS (SELECT days.day, coalesce(rev.rev, 0) AS revenue FROM days LEFT JOIN rev ON days.day = rev.day)
+SELECT day, revenue, sum(revenue) OVER (ORDER BY day) AS cumulative_revenue FROM x
+"""
+
+ORPHAN_REPORT_SQL = """
+SELECT 'order_items.order_id' AS child, 'shop_orders.order_id' AS parent, count(*) AS orphans, count(DISTINCT order_id) AS orphan_values
+FROM order_items WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT 'order_payments.order_id', 'shop_orders.order_id', count(*), count(DISTINCT order_id)
+FROM order_payments WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT 'order_reviews.order_id', 'shop_orders.order_id', count(*), count(DISTINCT order_id)
+FROM order_reviews WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT 'shop_orders.customer_id', 'customers.customer_id', count(*), count(DISTINCT customer_id)
+FROM shop_orders WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT 'order_items.product_id', 'products.product_id', count(*), count(DISTINCT product_id)
+FROM order_items WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT 'order_items.seller_id', 'sellers.seller_id', count(*), count(DISTINCT seller_id)
+FROM order_items WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM sellers WHERE seller_id IS NOT NULL)
+"""
+
+DUPLICATE_REVIEW_REPORT_SQL = """
+WITH pr AS (SELECT DISTINCT review_id, order_id FROM order_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL)
+SELECT 'review_id' AS kind, review_id AS id, count(*) AS n FROM pr GROUP BY 2 HAVING count(*) >= 2
+UNION ALL
+SELECT 'order_id', order_id, count(*) FROM pr GROUP BY 2 HAVING count(*) >= 2
+"""
+
+ORDER_VALUE_RECONCILIATION_SQL = f"""
+WITH {_CLEAN},
+it AS (SELECT order_id, sum(coalesce(price, 0) + coalesce(freight_value, 0)) AS t FROM i GROUP BY 1),
+pa AS (SELECT order_id, sum(coalesce(payment_value, 0)) AS t FROM p GROUP BY 1),
+j AS (SELECT coalesce(it.order_id, pa.order_id) AS order_id, coalesce(it.t, 0) AS items_total, coalesce(pa.t, 0) AS paid_total
+      FROM it FULL JOIN pa ON it.order_id = pa.order_id)
+SELECT order_id, items_total, paid_total, paid_total - items_total AS diff FROM j
+WHERE abs(round(paid_total - items_total, 9)) > 0.01
+"""
+
+GEOLOCATION_OUTLIERS_SQL = """
+WITH g AS (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state FROM geolocation),
+c AS (SELECT geolocation_zip_code_prefix AS z, avg(geolocation_lat) AS clat, avg(geolocation_lng) AS clng FROM g GROUP BY 1),
+d AS (SELECT g.geolocation_zip_code_prefix AS zip_code_prefix, geolocation_lat AS lat, geolocation_lng AS lng,
+             2 * 6371 * asin(least(1, sqrt(pow(sin(radians(clat - geolocation_lat) / 2), 2)
+               + cos(radians(geolocation_lat)) * cos(radians(clat)) * pow(sin(radians(clng - geolocation_lng) / 2), 2)))) AS distance_km,
+             NOT (geolocation_lat BETWEEN -34 AND 6 AND geolocation_lng BETWEEN -74 AND -34) AS outside_box
+      FROM g JOIN c ON g.geolocation_zip_code_prefix IS NOT DISTINCT FROM c.z
+      WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL)
+SELECT * FROM d WHERE outside_box OR distance_km > 200
+"""

@@ -98,3 +98,55 @@ def stg_geolocation(geolocation: DataFrame) -> DataFrame:
     return geolocation.select(
         "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"
     ).distinct()
+
+
+# DuckDB SQL stating the same results over the raw tables, used by the tests.
+
+STG_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
+       date_diff('day', order_purchase_timestamp::DATE, order_delivered_customer_date::DATE)::BIGINT AS delivery_days,
+       coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS is_late_delivery
+FROM shop_orders
+"""
+
+STG_ORDER_ITEMS_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value,
+       price + freight_value AS total_item_value
+FROM order_items
+"""
+
+STG_ORDER_PAYMENTS_SQL = """
+SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value FROM order_payments
+"""
+
+STG_ORDER_REVIEWS_SQL = """
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       review_creation_date, review_answer_timestamp, coalesce(review_score <= 2, false) AS is_negative_review
+FROM order_reviews
+"""
+
+STG_CUSTOMERS_SQL = """
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state FROM customers
+"""
+
+STG_SELLERS_SQL = """
+SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state FROM sellers
+"""
+
+STG_PRODUCTS_SQL = """
+SELECT product_id, product_category_name, product_name_lenght AS product_name_length,
+       product_description_lenght AS product_description_length, product_photos_qty, product_weight_g,
+       product_length_cm, product_height_cm, product_width_cm
+FROM products
+"""
+
+STG_CATEGORY_TRANSLATION_SQL = """
+SELECT string_field_0 AS product_category_name, string_field_1 AS product_category_name_english
+FROM product_category_translation
+"""
+
+STG_GEOLOCATION_SQL = """
+SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state
+FROM geolocation
+"""
