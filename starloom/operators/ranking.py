@@ -6,26 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_n(df: DataFrame, group_cols: list[str], order: list[Column], n: int, tie_key: str, salt_buckets: int = 32, rank_name: str = "rank") -> DataFrame:
+def top_n(df: DataFrame, group_cols: list[str], order: list[Column], n: int, rank_name: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group by ``order``, numbered 1..n in ``rank_name``.
 
-    Two stages keep a hot group from landing in one task: rows are first
-    ranked within ``(group, hash(tie_key) % salt_buckets)`` and only the top
-    ``n`` of each bucket survive; the final ranking then sees at most
-    ``n * salt_buckets`` rows per group.  The result is exact, because every
-    row of the overall top ``n`` is in the top ``n`` of its bucket.
-    ``order`` must be a total order (end it with the tie key).
+    ``order`` must be a total order (end it with a unique tie key).  The filter
+    on ``row_number`` is planned by Spark as a window group limit: each task
+    keeps only its own top ``n`` per group before the shuffle, so a hot group
+    sends at most ``n`` rows per task to the final ranking and never lands
+    whole in one task.
     """
-    salt = F.pmod(F.xxhash64(F.col(tie_key)), F.lit(salt_buckets))
-    bucket = Window.partitionBy(*group_cols, "__salt").orderBy(*order)
-    pre = (
-        df.withColumn("__salt", salt)
-        .withColumn("__r", F.row_number().over(bucket))
-        .where(F.col("__r") <= n)
-        .drop("__r", "__salt")
-    )
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return pre.withColumn(rank_name, F.row_number().over(final).cast("bigint")).where(F.col(rank_name) <= n)
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_name, F.row_number().over(w).cast("bigint")).where(F.col(rank_name) <= n)
 
 
 def histogram_percentiles(df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float]) -> DataFrame:

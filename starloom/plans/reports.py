@@ -243,7 +243,7 @@ def top_products_per_category(items: DataFrame, products: DataFrame, translation
         .agg(F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("items"))
     )
     per_product = clean.item_categories(per_product, cats)
-    ranked = top_n(per_product, ["category"], [F.col("revenue").desc_nulls_last(), F.col("product_id").asc()], n, "product_id")
+    ranked = top_n(per_product, ["category"], [F.col("revenue").desc_nulls_last(), F.col("product_id").asc()], n)
     return ranked.select("category", "rank", "product_id", "revenue", "items")
 
 
@@ -254,7 +254,7 @@ def top_sellers_per_state(items: DataFrame, sellers: DataFrame, n: int = 3) -> D
         F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("items")
     )
     per_seller = per_seller.join(s, "seller_id")
-    ranked = top_n(per_seller, ["seller_state"], [F.col("revenue").desc_nulls_last(), F.col("seller_id").asc()], n, "seller_id")
+    ranked = top_n(per_seller, ["seller_state"], [F.col("revenue").desc_nulls_last(), F.col("seller_id").asc()], n)
     return ranked.select("seller_state", "rank", "seller_id", "revenue", "items")
 
 

@@ -21,7 +21,7 @@ def test_top_n_with_a_hot_group(spark):
     # one group holds most rows, with ties on the value
     rows = [("hot", f"k{i:04d}", float(i % 50)) for i in range(3000)] + [("cold", f"c{i}", float(i)) for i in range(4)]
     df = spark.createDataFrame(rows, "g string, k string, v double")
-    got = top_n(df, ["g"], [F.col("v").desc(), F.col("k").asc()], 5, "k", salt_buckets=16).orderBy("g", "rank").collect()
+    got = top_n(df.repartition(7), ["g"], [F.col("v").desc(), F.col("k").asc()], 5).orderBy("g", "rank").collect()
     want = []
     for g in ("cold", "hot"):
         sub = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:5]
