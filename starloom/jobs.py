@@ -416,3 +416,39 @@ def _freshness_sql() -> str:
 
 # DuckDB SQL stating source_freshness over the raw tables, used by the tests.
 SOURCE_FRESHNESS_SQL = _freshness_sql()
+
+
+# -- tables by name ------------------------------------------------------------------
+
+
+def table_scan(spark: SparkSession, raw_dir: str, name: str = "shop_orders") -> DataFrame:
+    """Read a raw table by its logical name."""
+    return _raw(spark, raw_dir).table(name)
+
+
+def load_stamp(spark: SparkSession, raw_dir: str, name: str = "order_items", at: str = "2023-12-21 03:00:00") -> DataFrame:
+    """A raw table with one ``_loaded_at`` value set on every row."""
+    from starloom.sources.csv_files import stamp
+
+    return stamp(_raw(spark, raw_dir).table(name).drop("_loaded_at"), at)
+
+
+def raw_full_refresh(spark: SparkSession, raw_dir: str, name: str = "customers") -> DataFrame:
+    """Replace ``raw.<name>`` whole, twice; the second load leaves the same table."""
+    s = store(spark)
+    df = _raw(spark, raw_dir).table(name)
+    s.replace(df, "raw", name)
+    s.replace(df, "raw", name)
+    return spark.table(f"raw.{name}")
+
+
+def materialize_view(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish staged orders as a view and read it back by name."""
+    publish_view(_star(spark, raw_dir).stg_orders, "stg_orders")
+    return spark.table("stg_orders")
+
+
+def materialize_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild ``marts.fct_payments`` and read it back through the catalog."""
+    store(spark).replace(_star(spark, raw_dir).fct_payments, "marts", "fct_payments")
+    return spark.table("marts.fct_payments")
