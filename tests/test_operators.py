@@ -127,16 +127,20 @@ def test_approx_within_bounds(spark, data_dir):
         assert r.orders == exact_q[r.customer_state].orders
 
 
-def test_models_meet_quality(spark, data_dir):
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+def auc(df, score, label):
+    """Area under the ROC curve from average ranks (Mann-Whitney), ties counted half."""
+    pdf = df.select(F.col(score).alias("s"), F.col(label).cast("int").alias("y")).toPandas()
+    ranks = pdf["s"].rank(method="average")
+    pos = int(pdf["y"].sum())
+    neg = len(pdf) - pos
+    return float((ranks[pdf["y"] == 1].sum() - pos * (pos + 1) / 2) / (pos * neg))
+
 
+def test_models_meet_quality(spark, data_dir):
     raw_dir = f"{data_dir}/sf0.01"
     raw = RawTables(spark, raw_dir)
     o = clean.clean_orders(raw.shop_orders)
 
-    def auc(df, score, label):
-        return BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label).evaluate(df.withColumn(label, F.col(label).cast("double")))
-
     late = jobs.late_delivery_model(spark, raw_dir).join(
         o.select("order_id", (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("y")), "order_id"
     )
