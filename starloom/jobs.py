@@ -8,10 +8,12 @@ and return the written table read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import checks, marts, reports
+from starloom.plans import approx, checks, ingestion, marts, models, order_history, reports
 from starloom.plans.star import Star
 from starloom.sources.raw import RawTables
 from starloom.sources.store import TableStore, publish_view
@@ -231,6 +233,12 @@ def cumulative_revenue_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.cumulative_revenue_by_day(r.order_items, r.shop_orders)
 
 
+def seller_delivery_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller and month: late share, mean days late and negative-review share."""
+    r = _raw(spark, raw_dir)
+    return reports.seller_delivery_scorecard(r.order_items, r.shop_orders, r.order_reviews)
+
+
 def orphan_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     r = _raw(spark, raw_dir)
     names = {t for rel in reports.RAW_RELATIONSHIPS for t in (rel[0], rel[2])}
@@ -252,9 +260,6 @@ def geolocation_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # -- order status history ------------------------------------------------------
 
-import logging  # noqa: E402
-
-from starloom.plans import order_history  # noqa: E402
 
 log = logging.getLogger("starloom")
 
@@ -302,8 +307,6 @@ def status_transition_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # -- ingestion -------------------------------------------------------------------
 
-from starloom.plans import ingestion  # noqa: E402
-
 
 def review_file_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load the landed review files (``landing_lines``) and report per file."""
@@ -330,8 +333,6 @@ def build_star(spark: SparkSession, raw_dir: str, at: str = "2023-12-21 04:00:00
 
 # -- approximate reports ---------------------------------------------------------------
 
-from starloom.plans import approx  # noqa: E402
-
 
 def approx_distinct_buyers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx.approx_distinct_buyers_by_state(_raw(spark, raw_dir).customers)
@@ -352,8 +353,6 @@ def approx_heavy_hitter_products(spark: SparkSession, raw_dir: str) -> DataFrame
 
 # -- graph, clustering and models -------------------------------------------------------
 
-from starloom.plans import models  # noqa: E402
-
 
 def product_cooccurrence_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Products grouped into components linked by shared orders."""

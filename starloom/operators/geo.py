@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import haversine_km
-
 
 def centroid(df: DataFrame, by: str, lat: str, lng: str, out_lat: str = "latitude", out_lng: str = "longitude") -> DataFrame:
     """Plain mean of latitude and longitude per ``by`` (a NULL key is its own group)."""
@@ -16,7 +14,3 @@ def centroid(df: DataFrame, by: str, lat: str, lng: str, out_lat: str = "latitud
 def in_box(lat: str, lng: str, lat_lo: float, lat_hi: float, lng_lo: float, lng_hi: float):
     """Whether a point lies in a latitude/longitude box, bounds inclusive."""
     return F.col(lat).between(lat_lo, lat_hi) & F.col(lng).between(lng_lo, lng_hi)
-
-
-def distance_to(df: DataFrame, lat: str, lng: str, other_lat: str, other_lng: str, out: str = "distance_km") -> DataFrame:
-    return df.withColumn(out, haversine_km(lat, lng, other_lat, other_lng))

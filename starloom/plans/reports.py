@@ -53,10 +53,6 @@ def _items_per_order(items: DataFrame) -> DataFrame:
     )
 
 
-def _late_rate(late: str = "late", both: str = "both"):
-    return (F.col(late) / F.col(both)).cast("double")
-
-
 def monthly_revenue_late_rate(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue, orders, items, freight and late-delivery rate per purchase month."""
     o = _order_facts(orders).where(F.col("month").isNotNull())
@@ -398,6 +394,33 @@ def cumulative_revenue_by_day(items: DataFrame, orders: DataFrame) -> DataFrame:
     return d.withColumn("cumulative_revenue", F.sum("revenue").over(w))
 
 
+def seller_delivery_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month: orders, late share, mean days late and negative-review share.
+
+    One row per (seller, order) pair is formed first, so an order with many
+    items of one seller counts once; ``avg_days_late`` is the mean, over late
+    orders, of calendar days from the estimate to the delivery.
+    """
+    pairs = clean.clean_items(items).select("seller_id", "order_id").where(F.col("seller_id").isNotNull()).distinct()
+    o = _order_facts(orders).select(
+        "order_id",
+        "month",
+        "is_late",
+        "has_both",
+        calendar_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("days_vs_estimate"),
+    ).where(F.col("month").isNotNull())
+    r = clean.clean_reviews(reviews).groupBy("order_id").agg(
+        F.count("review_score").alias("scored"), F.count_if(F.col("review_score") <= 2).alias("negative")
+    )
+    j = pairs.join(o, "order_id").join(r, "order_id", "left")
+    return j.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        (F.count_if("is_late") / F.nullif(F.count_if("has_both"), F.lit(0))).cast("double").alias("late_share"),
+        F.avg(F.when(F.col("is_late"), F.col("days_vs_estimate"))).alias("avg_days_late"),
+        (F.sum("negative") / F.nullif(F.sum("scored"), F.lit(0))).cast("double").alias("negative_review_share"),
+    )
+
+
 # -- integrity reports -------------------------------------------------------
 
 # (child table, child column, parent table, parent column) of every raw relationship.
@@ -737,3 +760,21 @@ d AS (SELECT g.geolocation_zip_code_prefix AS zip_code_prefix, geolocation_lat A
       WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL)
 SELECT * FROM d WHERE outside_box OR distance_km > 200
 """
+
+SELLER_DELIVERY_SCORECARD_SQL = f"""
+WITH {_CLEAN},
+pr AS (SELECT DISTINCT seller_id, order_id FROM i WHERE seller_id IS NOT NULL),
+rv AS (SELECT order_id, count(review_score) AS scored, count(*) FILTER (WHERE review_score <= 2) AS negative FROM r GROUP BY 1),
+j AS (SELECT pr.seller_id, date_trunc('month', o.order_purchase_timestamp)::DATE AS month,
+             o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL AS has_both,
+             coalesce(o.order_delivered_customer_date > o.order_estimated_delivery_date, false) AS is_late,
+             date_diff('day', o.order_estimated_delivery_date::DATE, o.order_delivered_customer_date::DATE) AS d,
+             rv.scored, rv.negative
+      FROM pr JOIN o ON pr.order_id = o.order_id LEFT JOIN rv ON pr.order_id = rv.order_id
+      WHERE o.order_purchase_timestamp IS NOT NULL)
+SELECT seller_id, month, count(*) AS orders,
+       count(*) FILTER (WHERE is_late)::DOUBLE / nullif(count(*) FILTER (WHERE has_both), 0) AS late_share,
+       avg(d) FILTER (WHERE is_late) AS avg_days_late,
+       sum(negative)::DOUBLE / nullif(sum(scored), 0) AS negative_review_share
+FROM j GROUP BY 1, 2
+"""

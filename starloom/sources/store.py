@@ -92,22 +92,6 @@ class TableStore:
         self.publish(namespace, name, target)
         return target
 
-    def stage(self, df: DataFrame, namespace: str, name: str) -> str:
-        """Write ``df`` beside the table without publishing it; see ``commit``."""
-        target = f"{self.table_path(namespace, name)}/_staged/{run_id()}"
-        df.write.mode("errorifexists").parquet(target)
-        return target
-
-    def commit(self, staged: str, namespace: str, name: str) -> str:
-        """Make a staged write the table's newest version (a rename) and publish it."""
-        target = f"{self.table_path(namespace, name)}/{_PREFIX}{staged.rsplit('/', 1)[1]}"
-        src, fs = _fs(self.spark, staged)
-        dst, _ = _fs(self.spark, target)
-        if not fs.rename(src, dst):
-            raise OSError(f"could not move {staged} to {target}")
-        self.publish(namespace, name, target)
-        return target
-
     def publish(self, namespace: str, name: str, path: str) -> None:
         """Point the catalog name ``namespace.name`` at ``path``."""
         spark = self.spark
