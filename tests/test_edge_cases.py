@@ -137,3 +137,24 @@ def test_centroid_null_prefix_is_its_own_group(spark):
     df = spark.createDataFrame([(None, 1.0, 2.0), (None, 3.0, 2.0), (5, 1.0, 1.0)], "z long, la double, ln double")
     got = {r.z: r.latitude for r in centroid(df, "z", "la", "ln").collect()}
     assert got == {None: 2.0, 5: 1.0}
+
+
+def test_recommended_settings_scale_with_input():
+    from starloom.tuning import recommended_settings
+
+    small = recommended_settings(10 << 20)
+    big = recommended_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_tune_reads_sizes(spark, data_dir):
+    from starloom.tuning import tune
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        got = tune(spark, f"{data_dir}/sf0.01", ["order_items", "shop_orders"])
+        assert int(got["spark.sql.shuffle.partitions"]) >= 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
