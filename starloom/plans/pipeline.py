@@ -52,3 +52,39 @@ def build_star(spark: SparkSession, raw: RawTables, store: TableStore, at: datet
     suite_inputs = {n: relations[n] for n in ("stg_orders", "fct_order_items", "fct_payments", "dim_customers", "dim_products", "dim_sellers")}
     store.replace(checks.quality_suite(suite_inputs), AUDIT, "quality_suite")
     return StarBuild(store.read(AUDIT, "star_row_counts"), store.read(AUDIT, "quality_suite"))
+
+
+def _build_star_sql() -> str:
+    from starloom.plans import marts, staging
+
+    relations = {
+        "stg_orders": staging.STG_ORDERS_SQL,
+        "stg_order_items": staging.STG_ORDER_ITEMS_SQL,
+        "stg_order_payments": staging.STG_ORDER_PAYMENTS_SQL,
+        "stg_order_reviews": staging.STG_ORDER_REVIEWS_SQL,
+        "stg_customers": staging.STG_CUSTOMERS_SQL,
+        "stg_sellers": staging.STG_SELLERS_SQL,
+        "stg_products": staging.STG_PRODUCTS_SQL,
+        "stg_category_translation": staging.STG_CATEGORY_TRANSLATION_SQL,
+        "stg_geolocation": staging.STG_GEOLOCATION_SQL,
+        "fct_order_items": marts.FCT_ORDER_ITEMS_SQL,
+        "fct_payments": marts.FCT_PAYMENTS_SQL,
+        "dim_customers": marts.DIM_CUSTOMERS_SQL,
+        "dim_sellers": marts.DIM_SELLERS_SQL,
+        "dim_products": marts.DIM_PRODUCTS_SQL,
+        "dim_date": marts.DIM_DATE_SQL,
+        "dim_geolocation": marts.DIM_GEOLOCATION_SQL,
+        # one open version per order id that is not NULL and has no two different rows
+        "order_status_history": """
+            WITH d AS (SELECT DISTINCT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+                              order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
+                       FROM shop_orders WHERE order_id IS NOT NULL)
+            SELECT order_id FROM d GROUP BY order_id HAVING count(*) = 1""",
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS relation, count(*)::BIGINT AS row_count FROM ({sql})" for name, sql in relations.items()
+    )
+
+
+# DuckDB SQL stating the row counts of build_star over the raw tables, used by the tests.
+BUILD_STAR_SQL = _build_star_sql()
