@@ -12,9 +12,13 @@ lost executor recomputes one round, not all of them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger("starloom")
+
 
 def components(memberships: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
     """``node, component, component_size``: the component's smallest node id and its node count."""
@@ -23,15 +27,17 @@ def components(memberships: DataFrame, node: str, group: str, max_rounds: int =
     ).distinct().checkpoint()
     nodes = memberships.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct()
     labels = nodes.select("n", F.col("n").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    for rounds in range(1, max_rounds + 1):
         group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         node_label = edges.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("nl"))
         new = labels.join(node_label, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            "n",
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
+            (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"),
         ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if not changed:
+        labels = new.select("n", "label")
+        if new.where(F.col("changed")).limit(1).count() == 0:
+            log.info("components converged after %d rounds", rounds)
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
