@@ -239,6 +239,11 @@ def seller_delivery_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.seller_delivery_scorecard(r.order_items, r.shop_orders, r.order_reviews)
 
 
+def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per month: answered reviews and hours from review creation to answer."""
+    return reports.review_response_time(_raw(spark, raw_dir).order_reviews)
+
+
 def orphan_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     r = _raw(spark, raw_dir)
     names = {t for rel in reports.RAW_RELATIONSHIPS for t in (rel[0], rel[2])}

@@ -421,6 +421,28 @@ def seller_delivery_scorecard(items: DataFrame, orders: DataFrame, reviews: Data
     )
 
 
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Per month of review creation: answered reviews and hours to answer (mean, median, p90).
+
+    Times are whole minutes from creation to answer (negative when the answer
+    is stamped earlier).  The median and p90 are exact (the value at position
+    ceil(p * n)), taken over a (month, minute) histogram, so a busy month is
+    never sorted in one task.
+    """
+    r = clean.clean_reviews(reviews).where(F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull())
+    minutes = F.floor(F.timestamp_diff("MICROSECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")) / F.lit(60_000_000)).cast("bigint")
+    m = r.select(month_start("review_creation_date").alias("month"), minutes.alias("minutes"))
+    pct = histogram_percentiles(m, ["month"], "minutes", {"p50": 0.5, "p90": 0.9})
+    mean = m.groupBy("month").agg(F.avg("minutes").alias("mean_minutes"))
+    return pct.join(mean, "month").select(
+        "month",
+        F.col("n").alias("reviews"),
+        (F.col("mean_minutes") / 60.0).alias("mean_hours"),
+        (F.col("p50") / 60.0).alias("p50_hours"),
+        (F.col("p90") / 60.0).alias("p90_hours"),
+    )
+
+
 # -- integrity reports -------------------------------------------------------
 
 # (child table, child column, parent table, parent column) of every raw relationship.
@@ -778,3 +800,15 @@ SELECT seller_id, month, count(*) AS orders,
        sum(negative)::DOUBLE / nullif(sum(scored), 0) AS negative_review_share
 FROM j GROUP BY 1, 2
 """
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH {_CLEAN},
+m AS (SELECT date_trunc('month', review_creation_date)::DATE AS month,
+             floor((epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 60e6)::BIGINT AS minutes
+      FROM r WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY minutes) AS pos, count(*) OVER (PARTITION BY month) AS n FROM m)
+SELECT month, any_value(n) AS reviews, avg(minutes) / 60.0 AS mean_hours,
+       max(minutes) FILTER (WHERE pos = ceil(0.5 * n)) / 60.0 AS p50_hours,
+       max(minutes) FILTER (WHERE pos = ceil(0.9 * n)) / 60.0 AS p90_hours
+FROM k GROUP BY month
+"""
