@@ -150,3 +150,14 @@ def test_models_meet_quality(spark, data_dir):
     assert auc(jobs.review_text_sentiment(spark, raw_dir).join(rv, ["review_id", "order_id"]), "p_negative", "y") >= 0.85
     pred = jobs.late_delivery_model(spark, raw_dir)
     assert pred.where(~held_out("order_id")).count() == 0
+
+
+def test_components_long_chain(spark):
+    # products p00..p59 linked in a chain through orders o0..o58, plus a separate pair
+    rows = []
+    for i in range(59):
+        rows += [(f"p{i:02d}", f"o{i}"), (f"p{i + 1:02d}", f"o{i}")]
+    rows += [("q1", "x"), ("q2", "x")]
+    df = spark.createDataFrame(rows[::-1], "product_id string, order_id string")
+    got = {r.product_id: (r.component, r.component_size) for r in components(df, "product_id", "order_id").collect()}
+    assert got == _union_find([(p, o) for p, o in rows])
