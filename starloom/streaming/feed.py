@@ -19,7 +19,7 @@ from starloom.functions.columns import normalized_status
 from starloom.operators.sizing import broadcast_if_small
 from starloom.plans import order_history
 from starloom.sources.schemas import ORDER_COLUMNS, ORDER_STATUS_FEED
-from starloom.sources.store import TableStore
+from starloom.sources.store import TableStore, list_dir
 
 FEED_COLUMNS = ("extract_at", *ORDER_COLUMNS)
 STREAMS = "streams"
@@ -51,16 +51,19 @@ def _log_batch(store: TableStore, job: str, batch: DataFrame, batch_id: int) ->
     return good
 
 
-def _log(store: TableStore, job: str, spark: SparkSession) -> DataFrame:
-    """All logged rows of a job so far (one folder per batch)."""
-    from starloom.sources.store import list_dir
-
+def _logged(store: TableStore, prefix: str, spark: SparkSession, schema) -> DataFrame:
+    """All per-batch tables whose names start with ``prefix`` (one folder per batch)."""
     base = f"{store.root}/{STREAMS}"
-    names = [n for n in list_dir(spark, base) if n.startswith(f"{job}_log_")]
+    names = [n for n in list_dir(spark, base) if n.startswith(prefix)]
     paths = [p for p in (store.current_path(STREAMS, n) for n in names) if p]
     if not paths:
-        return spark.createDataFrame([], ORDER_STATUS_FEED)
-    return spark.read.schema(ORDER_STATUS_FEED).parquet(*paths)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _log(store: TableStore, job: str, spark: SparkSession) -> DataFrame:
+    """All logged rows of a job so far."""
+    return _logged(store, f"{job}_log_", spark, ORDER_STATUS_FEED)
 
 
 def run_stream(
@@ -177,7 +180,7 @@ def alerts_handler(store: TableStore, job: str = "late_delivery_alerts"):
 # -- weekly status counts ------------------------------------------------------------------
 
 
-def status_counts_as_of(rows: DataFrame) -> DataFrame:
+def status_counts_as_of(rows: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Per extract time t and status: orders whose latest row at or before t has that status.
 
     Each order's rows become intervals ``[extract_at, next extract_at)`` of one
@@ -192,7 +195,8 @@ def status_counts_as_of(rows: DataFrame) -> DataFrame:
     spans = per_time.withColumn("until", F.lead("extract_at").over(w)).groupBy("extract_at", "until", "order_status").agg(
         F.count(F.lit(1)).alias("orders")
     )
-    times = broadcast_if_small(rows.select(F.col("extract_at").alias("t")).distinct())
+    all_times = times if times is not None else rows.select("extract_at")
+    times = broadcast_if_small(all_times.select(F.col("extract_at").alias("t")).distinct())
     covered = spans.join(times, (F.col("t") >= F.col("extract_at")) & (F.col("until").isNull() | (F.col("t") < F.col("until"))))
     return covered.groupBy(F.col("t").alias("extract_at"), "order_status").agg(F.sum("orders").cast("bigint").alias("orders"))
 
@@ -200,7 +204,10 @@ def status_counts_as_of(rows: DataFrame) -> DataFrame:
 def status_counts_handler(spark: SparkSession, store: TableStore, job: str = "weekly_status_counts"):
     def handle(batch: DataFrame, batch_id: int) -> None:
         _log_batch(store, job, batch, batch_id)
-        store.replace(status_counts_as_of(_log(store, job, spark)), STREAMS, job, version_key=_batch_key(batch_id))
+        # every extract time counts, also one whose rows all lacked an order id
+        store.replace(batch.select("extract_at").distinct(), STREAMS, f"{job}_times_{_batch_key(batch_id)}", version_key="t")
+        times = _logged(store, f"{job}_times_", spark, "extract_at timestamp_ntz")
+        store.replace(status_counts_as_of(_log(store, job, spark), times), STREAMS, job, version_key=_batch_key(batch_id))
 
     return handle
 
