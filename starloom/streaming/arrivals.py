@@ -13,12 +13,13 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.ingestion import RAW, REVIEW_LAYOUT
 from starloom.sources.csv_files import DEFAULT_BUDGET, stamp, utc_now
-from starloom.sources.landed_csv import file_report, lines_from_text, parse_records
+from starloom.sources.landed_csv import classify_lines, file_report, lines_from_text, parse_records
 from starloom.sources.store import TableStore
 from starloom.streaming.feed import run_stream
 
@@ -29,18 +30,20 @@ def arrivals_handler(store: TableStore, table: str = "order_reviews", max_bad_re
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch.select(F.col("_metadata.file_path").alias("path"), "value", F.col("_metadata.file_modification_time").alias("mtime"))
         lines = lines_from_text(files)
-        records, status = parse_records(lines, REVIEW_LAYOUT)
-        report = file_report(status, max_bad_records)
-        mtimes = files.select(F.col("path").alias("file_name"), "mtime")
-        accepted = [
-            r["file_name"]
-            for r in report.join(mtimes, "file_name").where(F.col("status") == "loaded").orderBy("mtime", "file_name").collect()
-        ]
-        for rejected in report.where(F.col("status") != "loaded").collect():
-            log.warning("skipped %s: %d bad records", rejected["file_name"], rejected["records_rejected"])
-        for i, name in enumerate(accepted):
-            rows = records.where(F.col("file_name") == name).orderBy("rec").drop("file_name", "rec")
-            store.replace(stamp(rows, at or utc_now()), RAW, table, version_key=f"{batch_id:012d}-{i:04d}")
+        classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records, status = parse_records(lines, REVIEW_LAYOUT, classified)
+            mtimes = files.select(F.col("path").alias("file_name"), "mtime")
+            report = file_report(status, max_bad_records).join(mtimes, "file_name").collect()
+            for r in report:
+                if r["status"] != "loaded":
+                    log.warning("skipped %s: %d bad records", r["file_name"], r["records_rejected"])
+            accepted = [r["file_name"] for r in sorted(report, key=lambda r: (r["mtime"], r["file_name"])) if r["status"] == "loaded"]
+            for i, name in enumerate(accepted):
+                rows = records.where(F.col("file_name") == name).orderBy("rec").drop("file_name", "rec")
+                store.replace(stamp(rows, at or utc_now()), RAW, table, version_key=f"{batch_id:012d}-{i:04d}")
+        finally:
+            classified.unpersist()
 
     return handle
 
