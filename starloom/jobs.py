@@ -244,6 +244,12 @@ def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.review_response_time(_raw(spark, raw_dir).order_reviews)
 
 
+def late_delivery_by_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Late share and mean days late per band of seller-to-customer distance."""
+    r = _raw(spark, raw_dir)
+    return reports.late_delivery_by_distance(r.order_items, r.shop_orders, r.sellers, r.customers, r.geolocation)
+
+
 def orphan_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     r = _raw(spark, raw_dir)
     names = {t for rel in reports.RAW_RELATIONSHIPS for t in (rel[0], rel[2])}

@@ -443,6 +443,44 @@ def review_response_time(reviews: DataFrame) -> DataFrame:
     )
 
 
+# Distance bands in km, lower bound inclusive: (label, lower, upper).
+DISTANCE_BANDS = (("0-100", 0.0, 100.0), ("100-300", 100.0, 300.0), ("300-1000", 300.0, 1000.0), ("1000+", 1000.0, None))
+
+
+def late_delivery_by_distance(items: DataFrame, orders: DataFrame, sellers: DataFrame, customers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Late share and mean days late per band of seller-to-customer distance.
+
+    Over distinct (order, seller) pairs whose order has both a delivery time
+    and an estimate and whose seller and customer prefixes have centroids;
+    ``avg_days_late`` is the mean, over late pairs, of calendar days past the
+    estimate.
+    """
+    cents = broadcast_if_small(prefix_centroids(geolocation).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+    s = clean.sellers_by_prefix(sellers).select("seller_id", F.col("seller_zip_code_prefix").alias("zip_code_prefix")).join(
+        cents, "zip_code_prefix"
+    ).select("seller_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lng"))
+    c = clean.customers_by_prefix(customers).select("customer_id", F.col("customer_zip_code_prefix").alias("zip_code_prefix")).join(
+        cents, "zip_code_prefix"
+    ).select("customer_id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lng"))
+    o = _order_facts(orders).where("has_both").select(
+        "order_id",
+        "customer_id",
+        "is_late",
+        calendar_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("days_vs_estimate"),
+    ).join(c, "customer_id")
+    pairs = clean.clean_items(items).select("order_id", "seller_id").where(F.col("seller_id").isNotNull()).distinct()
+    d = pairs.join(o, "order_id").join(s, "seller_id").withColumn("km", haversine_km("s_lat", "s_lng", "c_lat", "c_lng"))
+    band = None
+    for label, lo, hi in DISTANCE_BANDS:
+        cond = (F.col("km") >= lo) if hi is None else (F.col("km") >= lo) & (F.col("km") < hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return d.withColumn("distance_band", band).groupBy("distance_band").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        (F.count_if("is_late") / F.count(F.lit(1))).cast("double").alias("late_share"),
+        F.avg(F.when(F.col("is_late"), F.col("days_vs_estimate"))).alias("avg_days_late"),
+    )
+
+
 # -- integrity reports -------------------------------------------------------
 
 # (child table, child column, parent table, parent column) of every raw relationship.
@@ -812,3 +850,23 @@ SELECT month, any_value(n) AS reviews, avg(minutes) / 60.0 AS mean_hours,
        max(minutes) FILTER (WHERE pos = ceil(0.9 * n)) / 60.0 AS p90_hours
 FROM k GROUP BY month
 """
+
+LATE_DELIVERY_BY_DISTANCE_SQL = f"""
+WITH {_CLEAN},
+g AS (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_lat, geolocation_lng, geolocation_city, geolocation_state FROM geolocation),
+ce AS (SELECT geolocation_zip_code_prefix AS z, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng FROM g GROUP BY 1),
+sp AS (SELECT seller_id, min(seller_zip_code_prefix) AS z FROM sellers WHERE seller_id IS NOT NULL GROUP BY 1),
+cp AS (SELECT customer_id, min(customer_zip_code_prefix) AS z FROM customers WHERE customer_id IS NOT NULL GROUP BY 1),
+pr AS (SELECT DISTINCT order_id, seller_id FROM i WHERE seller_id IS NOT NULL),
+d AS (SELECT o.order_delivered_customer_date > o.order_estimated_delivery_date AS is_late,
+             date_diff('day', o.order_estimated_delivery_date::DATE, o.order_delivered_customer_date::DATE) AS dv,
+             2 * 6371 * asin(least(1, sqrt(pow(sin(radians(c2.lat - c1.lat) / 2), 2)
+               + cos(radians(c1.lat)) * cos(radians(c2.lat)) * pow(sin(radians(c2.lng - c1.lng) / 2), 2)))) AS km
+      FROM pr JOIN o ON pr.order_id = o.order_id
+      JOIN sp ON pr.seller_id = sp.seller_id JOIN ce c1 ON c1.z = sp.z AND c1.lat IS NOT NULL AND c1.lng IS NOT NULL
+      JOIN cp ON o.customer_id = cp.customer_id JOIN ce c2 ON c2.z = cp.z AND c2.lat IS NOT NULL AND c2.lng IS NOT NULL
+      WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL)
+SELECT CASE WHEN km < 100 THEN '0-100' WHEN km < 300 THEN '100-300' WHEN km < 1000 THEN '300-1000' ELSE '1000+' END AS distance_band,
+       count(*) AS pairs, count(*) FILTER (WHERE is_late)::DOUBLE / count(*) AS late_share, avg(dv) FILTER (WHERE is_late) AS avg_days_late
+FROM d GROUP BY 1
+"""
