@@ -1,4 +1,4 @@
-"""A sequential CSV scanner used only as a brute-force reference in tests.
+"""A sequential CSV scanner used only as a brute-force check in tests.
 
 It walks a file's text character by character under the landed-file rules
 and reports, per record, its first line, the lines it spans and whether it
