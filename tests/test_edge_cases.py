@@ -158,3 +158,10 @@ def test_tune_reads_sizes(spark, data_dir):
         assert int(got["spark.sql.shuffle.partitions"]) >= 8
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_command_line_lists_jobs():
+    from starloom.__main__ import available
+
+    jobs_ = available()
+    assert "fct_order_items" in jobs_ and "quality_suite" in jobs_ and "store" not in jobs_
