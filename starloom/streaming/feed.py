@@ -125,7 +125,12 @@ def upsert_handler(store: TableStore, job: str = "latest_order_state"):
         rows = batch.select(*FEED_COLUMNS).where(F.col("order_id").isNotNull()).distinct()
         best = latest_rows(rows)
         if store.exists(STREAMS, job):
-            best = latest_rows(store.read(STREAMS, job).select(*FEED_COLUMNS).unionByName(best))
+            current = store.read(STREAMS, job).select(*FEED_COLUMNS)
+            touched = best.select("order_id")
+            # only the orders in this batch are ranked again; the rest carry over as they are
+            kept = current.join(touched, "order_id", "left_anti").select(*FEED_COLUMNS)
+            merged = latest_rows(current.join(touched, "order_id", "left_semi").select(*FEED_COLUMNS).unionByName(best))
+            best = kept.unionByName(merged.select(*FEED_COLUMNS))
         store.replace(best, STREAMS, job, version_key=_batch_key(batch_id))
 
     return handle
