@@ -35,8 +35,7 @@ from starloom.llm.words import WordHashes, words_of
 SIGNATURE = 64
 #: Six trees with two branches each at the root.
 ROOT_BRANCHES = 12
-BRANCHES = 2
-#: Nodes of more classes branch again.
+#: Nodes of more classes branch again: once, and every fourth node twice, which keeps pairs at the threshold and thins out the others.
 NODE_SIZE = 500
 #: Candidates agree in this share of the signature less than the threshold at least: five standard deviations.
 MARGIN = 0.25
@@ -190,7 +189,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             break
         position = F.pmod(F.xxhash64("path", "at"), F.lit(SIGNATURE)).cast("int")
         branched = large.join(classes.select("node", "signature"), "node").select(
-            "node", "signature", "path", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("at")
+            "node", "signature", "path", F.explode(F.sequence(F.lit(1), F.when(F.pmod("path", F.lit(4)) == 0, 2).otherwise(1))).alias("at")
         )
         children = branched.select("node", F.xxhash64("path", "at", _value(position)).alias("path"))
         members = _unsettled(_members(children), labels)

@@ -25,9 +25,9 @@ MIN_WORDS = 50
 MAX_REPEATED = 50
 
 #: Concentration steps of the MCD estimate; each one lowers the determinant.
-STEPS = 6
+STEPS = 3
 #: Added to each variance (in squared units of the transformed statistics), so that a statistic that hardly varies in a group can't reject a text for a trifle.
-RIDGE = 0.02
+RIDGE = 0.25
 #: Median and rejection limit (upper tail one in a million) of the chi-squared distribution with four degrees of freedom.
 CHI2_MEDIAN = 3.3567
 CHI2_LIMIT = 33.377
@@ -97,16 +97,6 @@ def _vector() -> list[Column]:
     ]
 
 
-def _factor(covariance: Callable[[int, int], Column]) -> list[Column]:
-    """Cholesky factor of the 4 x 4 covariance as one column of steps per entry, row by row."""
-    size, lower = len(STATISTICS), {}
-    for i in range(size):
-        for j in range(i + 1):
-            rest = covariance(i, j) - sum((lower[i, k] * lower[j, k] for k in range(j)), F.lit(0.0))
-            lower[i, j] = F.sqrt(F.greatest(rest, F.lit(RIDGE / 10))) if i == j else rest / lower[j, j]
-    return lower
-
-
 def _estimate(rows: DataFrame, groups: list[str]) -> DataFrame:
     """Mean and Cholesky factor of each group's statistics, one row per group."""
     moments = rows.groupBy(*groups).agg(
@@ -124,16 +114,57 @@ def _estimate(rows: DataFrame, groups: list[str]) -> DataFrame:
     return moments.select(*groups, *(f"m_{x}" for x in STATISTICS), *(f"l_{i}_{j}" for i in range(4) for j in range(i + 1)))
 
 
+def _joined(rows: DataFrame, per_group: DataFrame, groups: list[str]) -> DataFrame:
+    """``rows`` with the columns of their group's row; NULL names a group like any other value."""
+    named = per_group.select(*(F.col(g).alias(f"_{g}") for g in groups), *(c for c in per_group.columns if c not in groups))
+    same = reduce(lambda a, b: a & b, (F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups))
+    return rows.join(named, same, "left").drop(*(f"_{g}" for g in groups))
+
+
 def _with_distance(rows: DataFrame, estimate: DataFrame, groups: list[str]) -> DataFrame:
     """``rows`` with the squared Mahalanobis distance to their group's estimate, by forward substitution."""
-    same = reduce(lambda a, b: a & b, (rows[g].eqNullSafe(estimate[g]) for g in groups))
-    joined = rows.join(estimate, same, "left").select(
-        *(rows[c] for c in rows.columns), *(estimate[c] for c in estimate.columns if c not in groups)
-    )
+    joined = _joined(rows, estimate, groups)
     for i, x in enumerate(STATISTICS):
         rest = F.col(x) - F.col(f"m_{x}")
         for k in range(i):
             rest = rest - F.col(f"l_{i}_{k}") * F.col(f"z_{k}")
         joined = joined.withColumn(f"z_{i}", rest / F.col(f"l_{i}_{i}"))
-    square = sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(1, 4)), F.col("z_0") * F.col("z_0"))
+    square = F.col("z_0") * F.col("z_0") + F.col("z_1") * F.col("z_1") + F.col("z_2") * F.col("z_2") + F.col("z_3") * F.col("z_3")
     return joined.select(*rows.columns, square.alias("distance"))
+
+
+def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
+    """One row per document: its counts, ``base_failed``, ``distance`` and ``kept``.
+
+    ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words or with over
+    half of their words in repeated windows; NULL and empty texts are among
+    them.  The others are rejected when their squared Mahalanobis distance to
+    the MCD estimate of their group exceeds ``CHI2_LIMIT``.  NULL is a group
+    value of its own.  Repeated rows are judged alike, and an empty table gives
+    an empty result.
+    """
+    names = [f"group_{i}" for i in range(len(groups))]
+    keyed = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), *(F.col(g).alias(n) for g, n in zip(groups, names, strict=True)))
+    counts = text_statistics(keyed, keep=tuple(names))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
+    rows = staged(counts.withColumn("base_failed", failed).select("*", *_vector()), "quality")
+    judged = rows.where(~F.col("base_failed")).select(*names, *STATISTICS)
+
+    # Start from the texts nearest to the medians, then fit to the central half again and again.
+    medians = judged.groupBy(*names).agg(*(F.percentile_approx(x, 0.5).alias(f"m_{x}") for x in STATISTICS))
+    unit = [F.lit(float(i == j)).alias(f"l_{i}_{j}") for i in range(4) for j in range(i + 1)]
+    estimate = staged(medians.select("*", *unit), "quality")
+    for _ in range(STEPS):
+        near = _with_distance(judged, estimate, names)
+        middle = staged(near.groupBy(*names).agg(F.percentile_approx("distance", 0.5).alias("middle")), "quality")
+        estimate = staged(_estimate(_joined(near, middle, names).where(F.col("distance") <= F.col("middle")), names), "quality")
+    middle = staged(
+        _with_distance(judged, estimate, names).groupBy(*names).agg(F.percentile_approx("distance", 0.5).alias("middle")), "quality"
+    )
+    # The central half varies less than the whole: scale its distances back to those of a whole sample.
+    scale = F.least(F.lit(1.0), F.lit(CHI2_MEDIAN) / F.col("middle"))
+    measured = _joined(_with_distance(rows, estimate, names), middle, names).withColumn("distance", F.col("distance") * F.coalesce(scale, F.lit(1.0)))
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
+        (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CHI2_LIMIT)).alias("kept"),
+    )
