@@ -209,3 +209,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .unionByName(signed.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
+
+
+def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents that :func:`similar_documents` keeps, all columns unchanged.
+
+    Repeated rows are kept or dropped together.
+    """
+    dropped = staged(similar_documents(docs, key, text, size, percent).where(~F.col("kept")).select("doc_id").distinct(), "near_dedup")
+    known = docs.where(F.col(key).isNotNull())
+    kept = known.join(broadcast_if_few(dropped), known[key] == dropped["doc_id"], "left_anti")
+    return kept.unionByName(docs.where(F.col(key).isNull()))

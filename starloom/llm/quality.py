@@ -162,7 +162,7 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", g
         _with_distance(judged, estimate, names).groupBy(*names).agg(F.percentile_approx("distance", 0.5).alias("middle")), "quality"
     )
     # The central half varies less than the whole: scale its distances back to those of a whole sample.
-    scale = F.least(F.lit(1.0), F.lit(CHI2_MEDIAN) / F.col("middle"))
+    scale = F.lit(CHI2_MEDIAN) / F.greatest(F.col("middle"), F.lit(CHI2_MEDIAN))
     measured = _joined(_with_distance(rows, estimate, names), middle, names).withColumn("distance", F.col("distance") * F.coalesce(scale, F.lit(1.0)))
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",

@@ -32,8 +32,11 @@ STEP = WINDOW // 2
 GRAM = 4
 INPUTS = 5
 STATES = 8
-ROUNDS = 8
+UPDATES = 600
 BATCH = 128
+#: Texts added to what is seen and to what is expected, so that a rare word tells little.
+PRIOR = 3
+LEAST_ODDS = 0.6
 RATE = 0.01
 #: Most words whose inputs one task remembers.
 MEMORY = 500_000
@@ -57,12 +60,17 @@ class Odds:
             words = set(words_of(text))
             counts[y][0].update(words)
             counts[y][1].update({g for x in words for g in _grams(x)})
-        total = [max(1, int((toxic == y).sum())) for y in (0, 1)]
+        share = float(toxic.mean())
 
         def odds(kind: int) -> dict[bytes, float]:
             clean, bad = counts[0][kind], counts[1][kind]
-            value = {x: float(np.log((bad[x] + 2) / (total[1] + 4)) - np.log((clean[x] + 2) / (total[0] + 4))) for x in {*clean, *bad}}
-            return {x: v for x, v in value.items() if abs(v) > 0.5}
+            out = {}
+            for x in {*clean, *bad}:
+                expected = share * (bad[x] + clean[x])
+                above = np.log((bad[x] + PRIOR) / (expected + PRIOR)) - np.log((clean[x] + PRIOR) / (bad[x] + clean[x] - expected + PRIOR))
+                if abs(above) > LEAST_ODDS:
+                    out[x] = float(above)
+            return out
 
         self.words, self.grams = odds(0), odds(1)
 
@@ -134,19 +142,16 @@ class Network:
         return out
 
     def fit(self, inputs: np.ndarray, toxic: np.ndarray) -> None:
-        """Adam over shuffled batches; ``inputs`` is (windows, words, INPUTS)."""
+        """Adam over random batches; ``inputs`` is (windows, words, INPUTS)."""
         rng = np.random.default_rng(4)
-        mean, square, step = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2)), None, 0
-        mean, square = mean
-        for _ in range(ROUNDS):
-            order = rng.permutation(len(inputs))
-            for at in range(0, len(order), BATCH):
-                chosen = order[at : at + BATCH]
-                step += 1
-                for k, g in self.gradients(inputs[chosen].transpose(1, 0, 2), toxic[chosen]).items():
-                    mean[k] = 0.9 * mean[k] + 0.1 * g
-                    square[k] = 0.99 * square[k] + 0.01 * g**2
-                    self.weights[k] = (self.weights[k] - RATE * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+        mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
+        for step in range(1, UPDATES + 1):
+            chosen = rng.integers(len(inputs), size=BATCH)
+            for k, g in self.gradients(inputs[chosen].transpose(1, 0, 2), toxic[chosen]).items():
+                mean[k] = 0.9 * mean[k] + 0.1 * g
+                square[k] = 0.99 * square[k] + 0.01 * g**2
+                change = mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
+                self.weights[k] = (self.weights[k] - RATE * change).astype(np.float32)
 
 
 def _windows(n: int) -> np.ndarray:
