@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.hashing import Table
 from starloom.llm.tables import staged, text_or_empty
 from starloom.llm.words import WordHashes, words_of
 
@@ -32,16 +33,42 @@ MAX_ENTRIES = 1 << 20
 EDGE = b"\xff"
 END_WORD = b"\n"
 #: Strings and words counted in memory before they are handed on.
-AT_ONCE = 1 << 22
+AT_ONCE = 1 << 23
+BLOCK = 1 << 18
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """Each byte of the text and its end, with the ``ORDER`` bytes before it, as one number."""
-    data = np.frombuffer(EDGE * ORDER + text + EDGE, np.uint8).astype(np.int64)
+def _blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Neighbouring texts of about ``BLOCK`` bytes together."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes with the ``ORDER`` bytes before them, each as one number, and where each text starts and stops.
+
+    A text's numbers are those of its bytes and of its end; what lies between two texts belongs to neither.
+    """
+    data = np.frombuffer(b"".join([part for x in texts for part in (EDGE * ORDER, x, EDGE)]), np.uint8).astype(np.int64)
     grams = data[: len(data) - ORDER].copy()
     for i in range(1, ORDER + 1):
-        grams = (grams << 8) | data[i : len(data) - ORDER + i]
-    return grams
+        grams <<= 8
+        grams |= data[i : len(data) - ORDER + i]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    starts = np.cumsum(sizes + ORDER) - sizes - ORDER
+    return grams, starts, starts + sizes
+
+
+def _tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, and the number of tokens of each text."""
+    words = [[*words_of(x), END_WORD] for x in texts]
+    return hashes.of([x for part in words for x in part]).view(np.int64), np.fromiter(map(len, words), np.int64, len(words))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,15 +77,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted() -> Iterator[pa.RecordBatch]:
         for is_word, found in enumerate(held):
             if found:
-                values, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), bool(is_word))), pa.array(values), pa.array(counts)], ["is_word", "code", "n"])
+                values = np.sort(np.concatenate(found))
+                first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+                counts = np.diff(first, append=len(values))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), bool(is_word))), pa.array(values[first]), pa.array(counts)], ["is_word", "code", "n"])
                 found.clear()
 
     for batch in batches:
-        for text in batch.column("bytes").to_pylist():
-            held[0].append(_grams(text))
-            held[1].append(hashes.of([*words_of(text), END_WORD]).view(np.int64))
-            size += len(held[0][-1])
+        for texts in _blocks(batch.column("bytes").to_pylist()):
+            grams, _, stops = _grams(texts)
+            inside = np.ones(len(grams), bool)
+            inside[(stops[:-1, None] + np.arange(ORDER)).ravel()] = False
+            held[0].append(grams[inside])
+            held[1].append(_tokens(texts, hashes)[0])
+            size += len(grams)
             if size >= AT_ONCE:
                 yield from counted()
                 size = 0
@@ -69,6 +101,8 @@ class Level(NamedTuple):
     """The trie's strings of one length, sorted, and the contexts that they continue."""
 
     codes: np.ndarray
+    #: Log probability of a string's last byte where no longer context was known.
+    log_odds: np.ndarray
     log_count: np.ndarray
     contexts: np.ndarray
     #: Log of what the counts of a context are divided by, and of its escape, where no longer context was known.
@@ -102,7 +136,8 @@ def build_trie(tables: list[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
             parent = np.searchsorted(low_contexts, contexts & (mask >> 8))
             new = low_kinds[parent] - kinds
             left = low_total[parent] - excluded + new
-        levels.append(Level(codes, _log(counts), contexts, _log(total + kinds), _log(kinds) - _log(total + kinds), _log(left), _log(new) - _log(left)))
+        log_odds = _log(counts) - np.repeat(_log(total + kinds), kinds)
+        levels.append(Level(codes, log_odds, _log(counts), contexts, _log(total + kinds), _log(kinds) - _log(total + kinds), _log(left), _log(new) - _log(left)))
         levels[-1].shorter_escape[new <= 0] = 0
         lower = codes, counts, contexts, total, kinds
     return levels
@@ -115,8 +150,21 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == values
 
 
-def log_probabilities(levels: list[Level], grams: np.ndarray) -> np.ndarray:
-    """Log10 probability of the last byte of each string given the bytes before it."""
+def log_probabilities(levels: list[Level], longest: Table, grams: np.ndarray) -> np.ndarray:
+    """Log10 probability of the last byte of each string given the bytes before it.
+
+    ``longest`` finds the strings of the last level, where most bytes are predicted.
+    """
+    top, place = levels[-1], longest.find(grams)
+    missing = np.flatnonzero(place < 0)
+    if not len(top.codes):
+        return _by_shorter(levels, grams)
+    out = top.log_odds[place]
+    out[missing] = _by_shorter(levels, grams[missing])
+    return out
+
+
+def _by_shorter(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     out = np.zeros(len(grams))
     left = np.arange(len(grams))
     total, escape, known = np.zeros(len(grams)), np.zeros(len(grams)), np.zeros(len(grams), bool)
@@ -169,32 +217,39 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         shorter = grams.groupBy(F.col("code").bitwiseAND(F.lit(mask)).alias("code")).agg(F.sum("n").alias("n"))
         tables.append(_frequent(shorter if order < ORDER else grams, sums[False].n if sums else 0))
     frequent, frequent_counts = _frequent(words, n_words)
-    shared = docs.sparkSession.sparkContext.broadcast((build_trie(tables), frequent, frequent_counts))
+    shared = docs.sparkSession.sparkContext.broadcast((build_trie(tables), Table(tables[-1][0]), Table(frequent), np.log10(frequent_counts + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, (levels, codes, times) = WordHashes(), shared.value
-        rare = pa.list_(pa.struct([("code", pa.int64()), ("times", pa.int64())]))
+        hashes, (levels, longest, common, log_counts) = WordHashes(), shared.value
         for batch in batches:
-            found = []
-            for text in batch.column("bytes").to_pylist():
-                seen, n = np.unique(_grams(text), return_counts=True)
-                tokens = hashes.of([*words_of(text), END_WORD]).view(np.int64)
-                kinds_here, n_here = np.unique(tokens, return_counts=True)
-                at, known = _find(codes, kinds_here)
-                base = (np.log10(times[at[known]] + 1) * n_here[known]).sum()
-                others = [{"code": a, "times": b} for a, b in zip(kinds_here[~known].tolist(), n_here[~known].tolist(), strict=True)]
-                found.append((len(tokens), int(n_here[known].sum()), float(base), float(log_probabilities(levels, seen) @ n), others))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("in_training")]
-                + [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare))],
-                ["doc_id", "in_training", "n_tokens", "known", "base", "score", "rare"],
-            )
+            done = 0
+            for texts in _blocks(batch.column("bytes").to_pylist()):
+                grams, starts, stops = _grams(texts)
+                values = np.append(log_probabilities(levels, longest, grams), 0.0)
+                scores = np.add.reduceat(values, np.stack([starts, stops], axis=1).ravel())[::2]
+                tokens, sizes = _tokens(texts, hashes)
+                place = common.find(tokens)
+                firsts = np.cumsum(sizes) - sizes
+                base = np.where(place < 0, 0.0, np.append(log_counts, 0.0)[place])
+                rare = np.append(0, np.cumsum(np.add.reduceat((place < 0).astype(np.int64), firsts))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(batch.column(x).slice(done, len(texts)) for x in ("doc_id", "in_training")),
+                        pa.array(sizes),
+                        pa.array(sizes - np.diff(rare)),
+                        pa.array(np.add.reduceat(base, firsts)),
+                        pa.array(scores),
+                        pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[place < 0])),
+                    ],
+                    ["doc_id", "in_training", "n_tokens", "known", "base", "score", "rare"],
+                )
+                done += len(texts)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {id_type}, in_training boolean, n_tokens long, known long, base double, score double, rare array<struct<code: long, times: long>>"
+    columns = f"doc_id {id_type}, in_training boolean, n_tokens long, known long, base double, score double, rare array<long>"
     scored = staged(rows.mapInArrow(score, columns).withColumn("row", F.monotonically_increasing_id()), "language_model")
-    rare = scored.select("row", F.inline("rare")).join(words.where(F.col("n") * F.lit(MAX_ENTRIES) < F.lit(n_words)), "code")
-    per_row = rare.groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_base"))
+    rare = scored.select("row", F.explode("rare").alias("code")).join(words.where(F.col("n") * F.lit(MAX_ENTRIES) < F.lit(n_words)), "code")
+    per_row = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
     zero = lambda x: F.coalesce(x, F.lit(0))
     return scored.drop("rare").join(per_row, "row", "left").select(
         "doc_id",
