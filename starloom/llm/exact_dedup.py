@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import join_groups, staged, text_or_empty
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-#: Size of the filter: 16 MB, whatever the number of rows.
-FILTER_BITS = 1 << 27
+#: Size of the filter: 8 MB, whatever the number of rows.
+FILTER_BITS = 1 << 26
 SEGMENT_BYTES = 1 << 16
 
 
@@ -45,15 +45,16 @@ def repeated_slots(hashes: DataFrame) -> np.ndarray:
     """First pass over a one-column frame of 64-bit hashes: the packed bits of slots hit at least twice."""
 
     def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(FILTER_BITS, bool), np.zeros(FILTER_BITS, bool)
+        times = np.zeros(FILTER_BITS, np.uint8)  # 2 stands for any higher number
         for batch in batches:
             first, second = _slots(batch.column(0).to_numpy(zero_copy_only=False), FILTER_BITS)
             # A hash whose two slots coincide counts once there.
             hit = np.sort(np.concatenate([first, second[second != first]]))
-            twice[hit[1:][hit[1:] == hit[:-1]]] = True
-            twice[hit[once[hit]]] = True
-            once[hit] = True
-        packed = [np.packbits(x, bitorder="little").reshape(-1, SEGMENT_BYTES) for x in (once, twice)]
+            again = hit[times[hit] > 0]
+            times[hit] = 1
+            times[again] = 2
+            times[hit[1:][hit[1:] == hit[:-1]]] = 2
+        packed = [np.packbits(times >= x, bitorder="little").reshape(-1, SEGMENT_BYTES) for x in (1, 2)]
         for i in np.flatnonzero(packed[0].any(axis=1)):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([i], pa.int64()), *(pa.array([x[i].tobytes()], pa.binary()) for x in packed)], ["segment", "once", "twice"]
@@ -67,7 +68,9 @@ def repeated_slots(hashes: DataFrame) -> np.ndarray:
             once |= a
         return pd.DataFrame({"segment": [part["segment"].iloc[0]], "twice": [twice.tobytes()]})
 
-    counted = hashes.mapInArrow(count_slots, "segment long, once binary, twice binary")
+    # One filter for each core rather than for each split keeps the exchange small.
+    few = hashes.coalesce(hashes.sparkSession.sparkContext.defaultParallelism)
+    counted = few.mapInArrow(count_slots, "segment long, once binary, twice binary")
     merged = counted.groupBy("segment").applyInPandas(merge, "segment long, twice binary")
     out = np.zeros((FILTER_BITS // 8 // SEGMENT_BYTES, SEGMENT_BYTES), np.uint8)
     for row in merged.toLocalIterator():  # FILTER_BITS in all
