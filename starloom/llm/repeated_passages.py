@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.exact_dedup import repeated_slots, slots_hit
+from starloom.llm.exact_dedup import maybe_repeated, repeated_slots, slots_hit
 from starloom.llm.hashing import mix, prefix_sums, span_hash
 from starloom.llm.tables import join_groups, staged, text_or_empty
 
@@ -147,7 +147,8 @@ def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         runs.groupBy("bucket", "extent").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "repeated_passages"
     )
     copied = kinds.where("copies > 1").select("extent", "copies", F.struct("first.doc", "first.start").alias("earliest"))
-    repeated = join_groups(runs, copied, "extent", "copies", runs.count()).where(F.struct("doc", "start") > F.col("earliest"))
+    likely = runs.where(maybe_repeated(runs, "extent"))
+    repeated = join_groups(likely, copied, "extent", "copies", runs.count()).where(F.struct("doc", "start") > F.col("earliest"))
     mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     return repeated.select("doc", "row", "start", "count"), kinds.join(mixed, "bucket", "left_semi").select("first.*")
 
@@ -243,7 +244,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     rows = docs.select(
         F.col(key).cast("long").alias("doc_id"),
         F.coalesce(F.col(key).cast("long"), F.lit(LAST_ID)).alias("doc"),
-        F.xxhash64(body).alias("row"),
+        F.xxhash64(body).bitwiseAND(F.lit(0xFFFFFF)).alias("row"),
         body.cast("binary").alias("bytes"),
     )
     runs = repeated_runs(rows.select("doc", "row", "bytes"))
