@@ -29,7 +29,8 @@ class StarBuild:
 def build_star(spark: SparkSession, raw: RawTables, store: TableStore, at: datetime | str) -> StarBuild:
     """Build staging (views), the seven marts (tables) and a first status history at ``at``.
 
-    The history is written to its own namespace.  The quality suite runs after
+    The history is a table of its own, ``first_order_status``; the accumulated
+    ``order_status_history`` is never touched.  The quality suite runs after
     every write, over the written tables, and is stored too; a failing
     assertion does not undo the writes.
     """
@@ -41,9 +42,9 @@ def build_star(spark: SparkSession, raw: RawTables, store: TableStore, at: datet
         store.replace(getattr(star, name), MARTS, name)
         relations[name] = store.read(MARTS, name)
     source, rejected = h.prepare_source(raw.table("shop_orders"), "order_id", ORDER_COLUMNS)
-    store.replace(rejected, SNAPSHOTS, "order_status_history_rejected_keys")
-    store.replace(h.scd2_init(source, "order_id", at).select(*order_history.HISTORY_COLUMNS), SNAPSHOTS, "order_status_history")
-    relations["order_status_history"] = store.read(SNAPSHOTS, "order_status_history")
+    store.replace(rejected, SNAPSHOTS, "first_order_status_rejected_keys")
+    store.replace(h.scd2_init(source, "order_id", at).select(*order_history.HISTORY_COLUMNS), SNAPSHOTS, "first_order_status")
+    relations["order_status_history"] = store.read(SNAPSHOTS, "first_order_status")
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count") for name, df in relations.items()]
     counts = parts[0]
     for p in parts[1:]:

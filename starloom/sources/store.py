@@ -73,20 +73,23 @@ class TableStore:
         """Write ``df`` as a new version of ``namespace.name`` and publish it.
 
         The table is replaced whole, so writing the same data twice leaves the
-        same content.  A replayable caller (a streaming micro-batch) passes a
-        sortable ``version_key``; if a finished version with that key exists,
-        the replay publishes it again instead of writing a second copy.
-        Nothing is overwritten: each attempt writes a folder of its own.
+        same content.  Versions are ordered by the time of their write, so the
+        newest load is the current one whoever wrote it.  A replayable caller
+        (a streaming micro-batch) passes a ``version_key``; if a finished
+        version with that key from the same stream exists, the replay writes
+        no second copy.  A stream is known by the id in its checkpoint, so a
+        new checkpoint starts afresh.  Nothing is overwritten: each attempt
+        writes a folder of its own.
         """
+        key = run_id()
         if version_key is not None:
-            stem = f"{_PREFIX}{version_key}-"
-            done = [v for v in self.versions(namespace, name) if v.rsplit("/", 1)[1].startswith(stem)]
+            stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+            mark = f"-{version_key}-{stream}"
+            done = [v for v in self.versions(namespace, name) if v.endswith(mark)]
             if done:
-                self.publish(namespace, name, done[-1])
+                self.publish(namespace, name, self.current_path(namespace, name))
                 return done[-1]
-            key = f"{version_key}-{run_id()}"
-        else:
-            key = run_id()
+            key += mark
         target = f"{self.table_path(namespace, name)}/{_PREFIX}{key}"
         df.write.mode("errorifexists").parquet(target)
         self.publish(namespace, name, target)
