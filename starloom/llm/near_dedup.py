@@ -36,7 +36,9 @@ SIGNATURE = 64
 #: Six trees with two branches each at the root.
 ROOT_BRANCHES = 12
 #: Nodes of more classes branch again: once, and every fourth node twice, which keeps pairs at the threshold and thins out the others.
-NODE_SIZE = 500
+NODE_SIZE = 2000
+#: Nodes of more classes draw the class that all are compared with at random, so that a large group meets a different one in each of its nodes.
+ONE_PIVOT = 500
 #: Candidates agree in this share of the signature less than the threshold at least: five standard deviations.
 MARGIN = 0.25
 #: Rows of small nodes compared in one go.
@@ -131,11 +133,11 @@ def _agreeing(least: int):
 
 
 def _members(rows: DataFrame) -> DataFrame:
-    """Rows ``node, path`` of nodes with several classes, with ``size`` and the smallest class as ``pivot``."""
+    """Rows ``node, path`` of nodes with several classes, with ``size`` and the class that all are compared with as ``pivot``."""
     rows = staged(rows, "near_dedup")
-    sizes = staged(
-        rows.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("pivot")).where("size > 1"), "near_dedup"
-    )
+    size = F.count(F.lit(1))
+    pivot = F.when(size > ONE_PIVOT, F.min_by("node", F.xxhash64("node", "path"))).otherwise(F.min("node"))
+    sizes = staged(rows.groupBy("path").agg(size.alias("size"), pivot.alias("pivot")).where("size > 1"), "near_dedup")
     return staged(join_groups(rows, sizes, "path", "size", rows.count()), "near_dedup")
 
 
