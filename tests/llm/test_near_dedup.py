@@ -57,6 +57,7 @@ def test_equals_comparing_all_pairs(spark):
 
 def test_large_nodes_branch_again(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "NODE_SIZE", 12)
+    monkeypatch.setattr(near_dedup, "ONE_PIVOT", 2)
     check(spark, 5)
 
 
