@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import join_groups, staged
 
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Г-н|Г-жа"
-CREDENTIAL = r"(?:(?:password|passwd|secret|token|api_key)\s*[=:]\s*[\"']?)"
+CREDENTIAL = r"(?:(?i:password|passwd|secret|token|api_key)\s*[=:]\s*[\"']?)"
 PATTERN = "|".join(
     [
         r"[\p{L}\d._%+-]+@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",

@@ -89,6 +89,14 @@ def test_surrogates(spark):
     assert re.match(r"Mrs [A-Z][a-z]+ [A-Z][a-z]{3}h at 10\.", got[2].text) and "Smith" not in got[2].text
 
 
+def test_credentials_in_any_case(spark):
+    # Made-up credentials.
+    values = {'TOKEN = "': "9233A8EC01", "Password: ": "abcDEF0123", "API_KEY=": "k3y-K3Y-k3y", "secret=": "abcdef0123"}
+    docs = spark.createDataFrame([(k, f"set {k}{v} here") for k, v in values.items()], "name string, text string")
+    for r in surrogates.replace_personal_data(docs, "key").collect():
+        assert r.n_replaced == 1 and r.text.startswith(f"set {r.name}") and r.text.endswith(" here") and values[r.name] not in r.text
+
+
 def test_budget_goes_to_siblings_first():
     supply = {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "z"): 100.0}
     assert mixing.share_budget(supply, {}, 100) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
