@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from math import log1p
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,15 @@ MAX_REPEATED = 50
 
 #: Concentration steps of the MCD estimate; each one lowers the determinant.
 STEPS = 3
-#: Added to each variance (in squared units of the transformed statistics), so that a statistic that hardly varies in a group can't reject a text for a trifle.
-RIDGE = 0.25
 #: Median and rejection limit (upper tail one in a million) of the chi-squared distribution with four degrees of freedom.
 CHI2_MEDIAN = 3.3567
 CHI2_LIMIT = 33.377
 STATISTICS = ("word_length", "symbols", "repeated_lines", "repeated_words")
+#: How far each transformed statistic must lie from its group's mean to reject a text by itself, even if it hardly varies in the group.
+#: For repetition this is one repeated line per 50 words, or a fifth of the words in repeated windows, where most texts have none.
+LEAST_DEVIATIONS = (2.9, 2.9, 20 / 50, log1p(10 / 5))
+#: Added to each variance, so that smaller deviations stay within the limit.
+RIDGES = tuple(x * x / CHI2_LIMIT for x in LEAST_DEVIATIONS)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -105,11 +109,11 @@ def _estimate(rows: DataFrame, groups: list[str]) -> DataFrame:
     )
     for i in range(len(STATISTICS)):
         for j in range(i + 1):
-            rest = F.col(f"c_{i}_{j}") + (RIDGE if i == j else 0.0)
+            rest = F.col(f"c_{i}_{j}") + (RIDGES[i] if i == j else 0.0)
             for k in range(j):
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             moments = moments.withColumn(
-                f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(RIDGE / 10))) if i == j else rest / F.col(f"l_{j}_{j}")
+                f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(RIDGES[i] / 10))) if i == j else rest / F.col(f"l_{j}_{j}")
             )
     return moments.select(*groups, *(f"m_{x}" for x in STATISTICS), *(f"l_{i}_{j}" for i in range(4) for j in range(i + 1)))
 

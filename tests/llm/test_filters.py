@@ -49,6 +49,22 @@ def test_outliers_are_rejected(spark):
     assert quality.quality_verdicts(documents(spark).limit(0)).collect() == []
 
 
+def test_repetition_alone_rejects(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    prose = lambda n: [" ".join(word() for _ in range(8)) for _ in range(n)]
+    clean = ["\n".join(prose(20)) for _ in range(60)]
+    one_line_twice = "\n".join([*(lines := prose(20)), lines[0]])
+    # The repeated line has two words and stands between others, so no window of three words occurs twice.
+    by_lines = "\n".join(f"{x}\nabcdef ghijab" for x in prose(20))
+    # One line, in which a third of the words lie in repeated windows.
+    by_words = " ".join([*prose(13), *["abcdef ghijab cdefgh " + word() for _ in range(18)]])
+    docs = documents(spark, [*clean, one_line_twice, by_lines, by_words])
+    verdicts = {r.doc_id: r for r in quality.quality_verdicts(docs).where("doc_id is not null").collect()}
+    assert verdicts[61].n_repeat_words == 0 and verdicts[62].n_dup_lines == 0 and not any(r.base_failed for r in verdicts.values())
+    assert {i for i, r in verdicts.items() if not r.kept} == {61, 62}
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(3)
     prose = lambda: [rng.choice("the of and cat dog runs home blue tree".split()) + rng.choice(["", "s", "ing"]) for _ in range(rng.randrange(5, 120))]
