@@ -6,10 +6,12 @@ context, the model escapes to the next shorter one, where bytes that the longer
 context would have predicted are excluded.  The chance of an escape is that of
 PPM's method C.  The sum of log10 probabilities is the text's score.
 
-Counts are gathered from all training texts by key.  The trie that is sent to
-the tasks keeps strings that make up at least one in ``MAX_ENTRIES`` of all
-bytes, of which there can't be more than that for each length.  The same bound
-holds for the words sent; rarer words are looked up by a join.
+What a byte is worth depends only on the ``ORDER`` bytes before it.  So every
+distinct string of a context and its byte is scored once, from the counts of all
+training texts: strings whose contexts end alike meet in one task, which holds
+all that they escape to.  The scores of the most frequent strings, at most
+``MAX_ENTRIES``, are sent to the tasks that read the texts; the others are
+looked up by a join.  Words are looked up in the same way.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ from starloom.llm.words import WordHashes, words_of
 #: Longest context in bytes.
 ORDER = 4
 MAX_ENTRIES = 1 << 20
+#: Strings of up to so many bytes are few, and each task gets all of their counts.
+SHORT = 3
 #: No UTF-8 text holds this byte: it stands before and after each text.
 EDGE = b"\xff"
 END_WORD = b"\n"
@@ -72,28 +77,34 @@ def _tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndar
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each string and word occurs, in training texts (``n``) and in all (``uses``); words count in training texts only."""
     hashes, held, size = WordHashes(), ([], []), 0
 
     def counted() -> Iterator[pa.RecordBatch]:
         for is_word, found in enumerate(held):
             if found:
                 values = np.sort(np.concatenate(found))
-                first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-                counts = np.diff(first, append=len(values))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), bool(is_word))), pa.array(values[first]), pa.array(counts)], ["is_word", "code", "n"])
+                # The last bit of a string tells whether it stands in a training text.
+                codes, trained = (values, np.ones(len(values), np.int64)) if is_word else (values >> 1, values & 1)
+                first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+                columns = [np.full(len(first), bool(is_word)), codes[first], np.add.reduceat(trained, first), np.diff(first, append=len(codes))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["is_word", "code", "n", "uses"])
                 found.clear()
 
     for batch in batches:
-        for texts in _blocks(batch.column("bytes").to_pylist()):
-            grams, _, stops = _grams(texts)
-            inside = np.ones(len(grams), bool)
-            inside[(stops[:-1, None] + np.arange(ORDER)).ravel()] = False
-            held[0].append(grams[inside])
-            held[1].append(_tokens(texts, hashes)[0])
-            size += len(grams)
-            if size >= AT_ONCE:
-                yield from counted()
-                size = 0
+        for trained in (True, False):
+            part = batch.filter(pc.equal(batch.column("in_training"), trained))
+            for texts in _blocks(part.column("bytes").to_pylist()):
+                grams, _, stops = _grams(texts)
+                inside = np.ones(len(grams), bool)
+                inside[(stops[:-1, None] + np.arange(ORDER)).ravel()] = False
+                held[0].append(grams[inside] << 1 | int(trained))
+                if trained:
+                    held[1].append(_tokens(texts, hashes)[0])
+                size += len(grams)
+                if size >= AT_ONCE:
+                    yield from counted()
+                    size = 0
     yield from counted()
 
 
@@ -150,17 +161,30 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == values
 
 
-def log_probabilities(levels: list[Level], longest: Table, grams: np.ndarray) -> np.ndarray:
+def _ends(codes: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The last ``order + 1`` bytes of the strings, sorted, with their summed counts."""
+    ends = codes & ((1 << (8 * order + 8)) - 1)
+    by_end = np.argsort(ends, kind="stable")
+    ends = ends[by_end]
+    first = np.flatnonzero(np.append(True, ends[1:] != ends[:-1])[: len(ends)])
+    return ends[first], np.add.reduceat(counts[by_end], first) if len(ends) else counts
+
+
+def log_probabilities(short: tuple[np.ndarray, np.ndarray], codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Log10 probability of the last byte of each string given the bytes before it.
 
-    ``longest`` finds the strings of the last level, where most bytes are predicted.
+    ``codes`` are distinct strings with their training counts, which may be 0.
+    With a string, all others whose contexts end in the same ``SHORT`` bytes must
+    be there.  ``short`` has all strings of ``SHORT`` bytes and their counts.
     """
-    top, place = levels[-1], longest.find(grams)
-    missing = np.flatnonzero(place < 0)
-    if not len(top.codes):
-        return _by_shorter(levels, grams)
-    out = top.log_odds[place]
-    out[missing] = _by_shorter(levels, grams[missing])
+    seen = np.flatnonzero(counts)
+    seen = seen[np.argsort(codes[seen])]
+    tables = [_ends(*short, order) for order in range(SHORT)]
+    levels = build_trie(tables + [_ends(codes[seen], counts[seen], order) for order in range(SHORT, ORDER + 1)])
+    out = np.empty(len(codes))
+    out[seen] = levels[-1].log_odds
+    unseen = np.flatnonzero(counts == 0)
+    out[unseen] = _by_shorter(levels, codes[unseen])
     return out
 
 
@@ -195,6 +219,35 @@ def _frequent(counts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
     return codes[order], n[order]
 
 
+def _string_scores(strings: DataFrame) -> DataFrame:
+    """``code, uses, value``: the log probability of each string's last byte, for a staged table of all strings."""
+    ends = strings.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * SHORT) - 1)).alias("code")).agg(F.sum("n").alias("n")).where("n > 0").toArrow()
+    short = strings.sparkSession.sparkContext.broadcast(tuple(ends.column(x).to_numpy().astype(np.int64) for x in ("code", "n")))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[batch.column(x).to_numpy() for x in ("code", "n", "uses")] for batch in batches]
+        if parts:
+            codes, n, uses = (np.concatenate(x) for x in zip(*parts, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (codes, uses, log_probabilities(short.value, codes, n))], ["code", "uses", "value"])
+
+    tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    context_end = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+    together = strings.select("code", "n", "uses").repartition(tasks, context_end)
+    return staged(together.mapInArrow(score, "code long, uses long, value double"), "language_model")
+
+
+def _least_uses(strings: DataFrame) -> int:
+    """From how many uses on there are at most ``MAX_ENTRIES`` strings."""
+    size = F.floor(8 * F.log2("uses"))
+    left, least = MAX_ENTRIES, 1 << 62
+    for r in sorted(strings.groupBy(size.alias("size")).agg(F.min("uses").alias("uses"), F.count(F.lit(1)).alias("n")).collect(), reverse=True):
+        left -= r.n
+        if left < 0:
+            break
+        least = r.uses
+    return least
+
+
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with the PPM score and a word-frequency baseline.
 
@@ -206,27 +259,33 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     empty table gives an empty result.  Other columns are not read.
     """
     rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("in_training"), text_or_empty(text).cast("binary").alias("bytes"))
-    partial = rows.where("in_training").select("bytes").mapInArrow(_count, "is_word boolean, code long, n long")
-    counts = staged(partial.groupBy("is_word", "code").agg(F.sum("n").alias("n")), "language_model")
-    sums = {r.is_word: r for r in counts.groupBy("is_word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect()}
-    n_words, kinds = (sums[True].n, sums[True].kinds) if sums else (0, 0)
-    words, grams = counts.where("is_word"), counts.where(~F.col("is_word")).select("code", "n")
-    tables = []
-    for order in range(ORDER + 1):
-        mask = (1 << (8 * order + 8)) - 1
-        shorter = grams.groupBy(F.col("code").bitwiseAND(F.lit(mask)).alias("code")).agg(F.sum("n").alias("n"))
-        tables.append(_frequent(shorter if order < ORDER else grams, sums[False].n if sums else 0))
+    partial = rows.select("in_training", "bytes").mapInArrow(_count, "is_word boolean, code long, n long, uses long")
+    counts = staged(partial.groupBy("is_word", "code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "language_model")
+    words = counts.where("is_word")
+    sums = words.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).first()
+    n_words, kinds = sums.n or 0, sums.kinds
+    strings = _string_scores(counts.where(~F.col("is_word")))
+    least = _least_uses(strings)
+    sent = strings.where(F.col("uses") >= least).select("code", "value").toArrow()
     frequent, frequent_counts = _frequent(words, n_words)
-    shared = docs.sparkSession.sparkContext.broadcast((build_trie(tables), Table(tables[-1][0]), Table(frequent), np.log10(frequent_counts + 1)))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (Table(sent.column("code").to_numpy()), np.append(sent.column("value").to_numpy(), 0.0), Table(frequent), np.log10(frequent_counts + 1))
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, (levels, longest, common, log_counts) = WordHashes(), shared.value
+        hashes, (known, odds, common, log_counts) = WordHashes(), shared.value
         for batch in batches:
             done = 0
             for texts in _blocks(batch.column("bytes").to_pylist()):
                 grams, starts, stops = _grams(texts)
-                values = np.append(log_probabilities(levels, longest, grams), 0.0)
-                scores = np.add.reduceat(values, np.stack([starts, stops], axis=1).ravel())[::2]
+                spans = np.stack([starts, stops], axis=1).ravel()
+                found = known.find(grams)
+                scores = np.add.reduceat(np.append(odds[found], 0.0), spans)[::2]
+                # Strings across two texts belong to neither.
+                inside = np.zeros(len(grams) + 1, np.int8)
+                inside[starts], inside[stops] = 1, -1
+                others = (found < 0) & (np.cumsum(inside[:-1], dtype=np.int8) > 0)
+                other_ends = np.append(0, np.cumsum(np.add.reduceat(np.append(others, False).astype(np.int64), spans)[::2])).astype(np.int32)
                 tokens, sizes = _tokens(texts, hashes)
                 place = common.find(tokens)
                 firsts = np.cumsum(sizes) - sizes
@@ -240,23 +299,33 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                         pa.array(np.add.reduceat(base, firsts)),
                         pa.array(scores),
                         pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[place < 0])),
+                        pa.ListArray.from_arrays(pa.array(other_ends), pa.array(grams[others])),
                     ],
-                    ["doc_id", "in_training", "n_tokens", "known", "base", "score", "rare"],
+                    ["doc_id", "in_training", "n_tokens", "known", "base", "score", "rare", "strings"],
                 )
                 done += len(texts)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {id_type}, in_training boolean, n_tokens long, known long, base double, score double, rare array<long>"
+    columns = f"doc_id {id_type}, in_training boolean, n_tokens long, known long, base double, score double, rare array<long>, strings array<long>"
     scored = staged(rows.mapInArrow(score, columns).withColumn("row", F.monotonically_increasing_id()), "language_model")
-    rare = scored.select("row", F.explode("rare").alias("code")).join(words.where(F.col("n") * F.lit(MAX_ENTRIES) < F.lit(n_words)), "code")
-    per_row = rare.groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
+    met = scored.select("row", F.lit(True).alias("is_word"), F.explode("rare").alias("code")).unionByName(
+        scored.select("row", F.lit(False).alias("is_word"), F.explode("strings").alias("code"))
+    )
+    values = words.where(F.col("n") * F.lit(MAX_ENTRIES) < F.lit(n_words)).select("is_word", "code", F.log10(F.col("n") + 1).alias("value")).unionByName(
+        strings.where(F.col("uses") < least).select(F.lit(False).alias("is_word"), "code", "value")
+    )
+    per_row = met.join(values, ["is_word", "code"]).groupBy("row").agg(
+        F.count_if("is_word").alias("more"),
+        F.sum(F.when(F.col("is_word"), F.col("value"))).alias("more_base"),
+        F.sum(F.when(~F.col("is_word"), F.col("value"))).alias("more_score"),
+    )
     zero = lambda x: F.coalesce(x, F.lit(0))
-    return scored.drop("rare").join(per_row, "row", "left").select(
+    return scored.drop("rare", "strings").join(per_row, "row", "left").select(
         "doc_id",
         "in_training",
         "n_tokens",
         (F.col("known") + zero("more")).alias("n_known"),
         F.lit(n_words).cast("long").alias("train_tokens"),
         (F.col("base") + zero("more_base") - F.col("n_tokens") * F.log10(F.lit(float(n_words + kinds + 1)))).alias("base_score"),
-        "score",
+        (F.col("score") + zero("more_score")).alias("score"),
     )

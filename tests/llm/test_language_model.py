@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from starloom.llm import language_model
 from starloom.llm.language_model import ORDER, score_texts
 
 
@@ -54,6 +55,17 @@ def test_equals_a_plain_model(spark):
         assert math.isclose(row.base_score, base, abs_tol=1e-6) and math.isclose(row.score, plain_score(training, data), abs_tol=1e-6)
 
 
+def test_rare_strings_count_in_full(spark, monkeypatch):
+    rng = random.Random(2)
+    texts = ["".join(rng.choice("ab cdé") for _ in range(rng.randrange(300))) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training = [t.encode() for i, t in enumerate(texts) if i % 3]
+    for entries in (0, 50):
+        monkeypatch.setattr(language_model, "MAX_ENTRIES", entries)
+        for r in score_texts(docs, F.col("doc_id") % 3 != 0).collect():
+            assert math.isclose(r.score, plain_score(training, texts[r.doc_id].encode()), abs_tol=1e-6)
+
+
 def test_without_training_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "ab"), (None, None)], "doc_id long, text string")
     assert sorted(r.score for r in score_texts(docs, F.lit(False)).collect()) == [3 * -math.log10(256), -math.log10(256)]
