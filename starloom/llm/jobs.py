@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, language_model, mixing, near_dedup, packing, quality, repeated_passages, surrogates, toxicity, warc
+from starloom.llm import exact_dedup, language_model, mixing, near_dedup, packing, quality, repeated_passages, subwords, surrogates, toxicity, warc
 
 #: Weights of the mix by domain and by domain and language; what isn't named weighs 1.
 MIX_WEIGHTS = {("domain0",): 4.0, ("domain1",): 2.0, ("domain0", "en"): 3.0, ("domain1", "en"): 2.0}
@@ -91,3 +91,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats earlier text, and a checksum of the rest."""
     return repeated_passages.repeated_passages_report(_table(spark, folder, "documents"))
+
+
+def subword_round_trip(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Number and checksum of each document's SentencePiece ids, and a checksum of the text they decode to."""
+    loaded = subwords.SubwordModel(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = subwords.encode(_table(spark, folder, "documents").select("doc_id", "text"), loaded)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
+    decoded = subwords.decode(encoded.select("doc_id", "ids"), loaded)
+    text = F.col("text").cast("binary")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2(text, 256).alias("decoded_sha256"))
