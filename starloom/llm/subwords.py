@@ -28,9 +28,9 @@ from starloom.llm.tables import text_or_empty
 
 SPACE = "▁"
 #: Characters encoded at a time; a longer word is encoded in one go.
-BLOCK = 1 << 19
-#: Ids decoded at a time.
-DECODE_ROWS = 256
+BLOCK = 1 << 18
+#: Texts taken out of a batch at a time.
+ROWS = 256
 _NONE = np.int32(np.iinfo(np.int32).max)
 _LAST_CODE = 0x110000
 
@@ -277,14 +277,11 @@ def encode(docs: DataFrame, model: SubwordModel, text: str = "text", ids: str =
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts, flat, counts, start, size = batch.to_pylist(), [], [], 0, 0
-            for i, x in enumerate(texts, 1):
-                size += len(x)
-                if size >= BLOCK or i == len(texts):
-                    part = shared.value.encode(texts[start:i])
-                    flat.append(part[0])
-                    counts.append(part[1])
-                    start, size = i, 0
+            flat, counts = [], []
+            for at in range(0, len(batch), ROWS):
+                part = shared.value.encode(batch.slice(at, ROWS).to_pylist())
+                flat.append(part[0])
+                counts.append(part[1])
             ends = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *flat])))
 
@@ -299,8 +296,8 @@ def decode(docs: DataFrame, model: SubwordModel, ids: str = "ids", text: str = "
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             out = []
-            for at in range(0, len(batch), DECODE_ROWS):
-                part = batch.slice(at, DECODE_ROWS)
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
                 counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 out += shared.value.decode(part.flatten().to_numpy(zero_copy_only=False), counts)
             yield pa.array(out, pa.string())
