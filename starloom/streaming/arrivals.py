@@ -1,11 +1,11 @@
 """Landed review files loaded as they arrive.
 
-The landing folder is a file stream read whole-file (``wholetext``), one
-file per micro-batch, oldest first.  Each file is split into lines and
-parsed under the landed-CSV rules; a file within the bad-record budget
-replaces ``raw.order_reviews`` (stamped with one ``_loaded_at``), a file over
-it is skipped.  The stream's checkpoint records which files were read, so a
-restart loads no file twice and a restart without new files changes nothing.
+The landing folder is a stream of file names, one file per micro-batch, oldest
+first; the contents are then read in splits by the batch loader.  A file within
+the bad-record budget replaces ``raw.order_reviews`` (stamped with one
+``_loaded_at``), a file over it is skipped.  The stream's checkpoint records
+which files were read, so a restart loads no file twice and a restart without
+new files changes nothing.
 """
 
 from __future__ import annotations
@@ -13,13 +13,10 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.plans.ingestion import RAW, REVIEW_LAYOUT
-from starloom.sources.csv_files import DEFAULT_BUDGET, stamp, utc_now
-from starloom.sources.landed_csv import classify_lines, file_report, lines_from_text, parse_records
+from starloom.sources.csv_files import DEFAULT_BUDGET, load_csv
 from starloom.sources.store import TableStore
 from starloom.streaming.feed import run_stream
 
@@ -28,22 +25,12 @@ log = logging.getLogger("starloom")
 
 def arrivals_handler(store: TableStore, table: str = "order_reviews", max_bad_records: int = DEFAULT_BUDGET, at: datetime | str | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(F.col("_metadata.file_path").alias("path"), "value", F.col("_metadata.file_modification_time").alias("mtime"))
-        lines = lines_from_text(files)
-        classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            records, status = parse_records(lines, REVIEW_LAYOUT, classified)
-            mtimes = files.select(F.col("path").alias("file_name"), "mtime")
-            report = file_report(status, max_bad_records).join(mtimes, "file_name").collect()
-            for r in report:
-                if r["status"] != "loaded":
-                    log.warning("skipped %s: %d bad records", r["file_name"], r["records_rejected"])
-            accepted = [r["file_name"] for r in sorted(report, key=lambda r: (r["mtime"], r["file_name"])) if r["status"] == "loaded"]
-            for i, name in enumerate(accepted):
-                rows = records.where(F.col("file_name") == name).orderBy("rec").drop("file_name", "rec")
-                store.replace(stamp(rows, at or utc_now()), RAW, table, version_key=f"{batch_id:012d}-{i:04d}")
-        finally:
-            classified.unpersist()
+        files = batch.select("path", "modificationTime").collect()  # one file, by the stream's setting
+        for i, file in enumerate(sorted(files, key=lambda x: (x["modificationTime"], x["path"]))):
+            key = f"{batch_id:012d}-{i:04d}"
+            result = load_csv(store.spark, file["path"], table, REVIEW_LAYOUT, store, RAW, max_bad_records, at, key)
+            if result.status != "loaded":
+                log.warning("skipped %s: %d bad records", file["path"], result.rows_rejected)
 
     return handle
 
@@ -51,11 +38,11 @@ def arrivals_handler(store: TableStore, table: str = "order_reviews", max_bad_re
 def ingest_arrivals(spark: SparkSession, landing_dir: str, store: TableStore, checkpoint: str, max_bad_records: int = DEFAULT_BUDGET, at: datetime | str | None = None) -> DataFrame | None:
     """Load every file that has landed since the last run; return the raw table (None if never loaded)."""
     stream = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", 1)
         .load(landing_dir)
-        .select("value", "_metadata")
+        .select("path", "modificationTime")
     )
     run_stream(stream, arrivals_handler(store, max_bad_records=max_bad_records, at=at), checkpoint)
     return store.read(RAW, "order_reviews") if store.exists(RAW, "order_reviews") else None

@@ -27,6 +27,7 @@ def scan(lines: list[str]) -> list[dict]:
         while True:
             if pos < len(line) and line[pos] == '"':
                 # quoted field, may span lines
+                opened = i
                 buf = []
                 pos += 1
                 closed = False
@@ -50,8 +51,9 @@ def scan(lines: list[str]) -> list[dict]:
                         break
                     buf.append(ch)
                     pos += 1
-                if not closed:
+                if not closed:  # the record ends with the line the quote opens on
                     ok = False
+                    i = opened
                     break
                 fields.append("".join(buf))
                 if pos == len(line):
