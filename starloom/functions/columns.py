@@ -3,6 +3,9 @@ whole-stage code generation; none is a Python UDF."""
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +51,24 @@ def haversine_km(lat1: Column | str, lng1: Column | str, lat2: Column | str, lng
     dlmb = F.radians(_c(lng2)) - F.radians(_c(lng1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+@cache
+def _decomposed() -> tuple[str, str]:
+    """Characters that are a base letter with marks, then the marks themselves, and the base letters of the former."""
+    marked, bases, marks = [], [], []
+    for code in range(0x110000):
+        char = chr(code)
+        if unicodedata.combining(char):
+            marks.append(char)
+        elif unicodedata.decomposition(char):
+            base = "".join(x for x in unicodedata.normalize("NFD", char) if not unicodedata.combining(x))
+            if len(base) == 1 and base != char:
+                marked.append(char)
+                bases.append(base)
+    return "".join(marked + marks), "".join(bases)
+
+
+def without_accents(col: str | Column) -> Column:
+    """Text in canonical decomposition without its combining marks, in any script."""
+    return F.translate(col, *_decomposed())

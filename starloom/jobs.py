@@ -13,11 +13,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import approx, checks, ingestion, marts, models, order_history, reports
+from starloom.plans import approx, checks, ingestion, marts, models, operations, order_history, quarantine, reports, run_history
+from starloom.plans.fact_refresh import ItemFact
 from starloom.plans.star import Star
 from starloom.sources.raw import RawTables
 from starloom.sources.store import TableStore, publish_view
-from starloom.workspace import workspace_root
+from starloom.workspace import job_root, workspace_root
 
 
 def _star(spark: SparkSession, raw_dir: str) -> Star:
@@ -269,6 +270,25 @@ def geolocation_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.geolocation_outliers(_raw(spark, raw_dir).geolocation)
 
 
+def order_backlog_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return operations.order_backlog_by_day(_raw(spark, raw_dir).shop_orders)
+
+
+def late_delivery_cause(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return operations.late_delivery_cause(r.shop_orders, r.order_items)
+
+
+def payment_reconciliation_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return operations.payment_reconciliation_by_type(r.order_payments, r.order_items, r.shop_orders)
+
+
+def city_spelling_map(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = _raw(spark, raw_dir)
+    return operations.city_spelling_map(r.customers, r.sellers, r.geolocation)
+
+
 # -- order status history ------------------------------------------------------
 
 
@@ -311,6 +331,24 @@ def order_status_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _write_history(spark, hist, rejected, "order_status_history")
 
 
+def snapshot_weekly_runs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every weekly extract applied to a stored history, one after the other, and what each run changed."""
+    feed = _raw(spark, raw_dir).order_status_feed
+    history = run_history.RunHistory(TableStore(spark, job_root(spark, "snapshot_weekly_runs")))
+    return run_history.snapshot_weekly_runs(history, feed, order_history.run_times(feed))
+
+
+def item_fact_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stored item fact after every weekly extract has been applied to it."""
+    r = _raw(spark, raw_dir)
+    fact = ItemFact(TableStore(spark, job_root(spark, "item_fact_refresh")))
+    fact.build(r.order_items, r.shop_orders)
+    feed = r.order_status_feed
+    for at in order_history.run_times(feed):
+        fact.apply(feed.where(F.col("extract_at") == F.lit(at)))
+    return fact.read()
+
+
 def status_transition_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Status pairs of consecutive versions of each order, counted."""
     return order_history.status_transition_counts(order_status_snapshot(spark, raw_dir))
@@ -324,6 +362,11 @@ def review_file_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ingestion.load_review_files(spark, _raw(spark, raw_dir).landing_lines, store(spark)).report
 
 
+def review_record_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Bad records of the landed review files, found record by record; the good ones are stored."""
+    return quarantine.review_record_quarantine(_raw(spark, raw_dir).landing_lines, store(spark))
+
+
 def source_freshness(spark: SparkSession, raw_dir: str, now: str = "2023-12-22 06:00:00") -> DataFrame:
     """Age of each raw table's newest load stamp against the 24 h / 72 h limits."""
     from starloom.operators.quality import freshness

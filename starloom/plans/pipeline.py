@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -26,6 +27,29 @@ class StarBuild:
     checks: DataFrame  # the quality suite over the written tables
 
 
+#: Tables written at the same time.
+WRITERS = 4
+CHECKED = ("stg_orders", "fct_order_items", "fct_payments", "dim_customers", "dim_products", "dim_sellers")
+
+
+def write_marts(star: Star, store: TableStore) -> dict[str, DataFrame]:
+    """Publish the staging views and write the marts, several at a time; all relations by name."""
+    relations = {name: publish_view(getattr(star, name), name) for name in Star.STAGING}
+    marts = {name: getattr(star, name) for name in Star.MARTS}
+    with ThreadPoolExecutor(WRITERS) as writers:
+        list(writers.map(lambda x: store.replace(marts[x], MARTS, x), marts))
+    return relations | {name: store.read(MARTS, name) for name in marts}
+
+
+def row_counts(relations: dict[str, DataFrame]) -> DataFrame:
+    """One row per relation: ``relation, row_count``."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count") for name, df in relations.items()]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    return counts
+
+
 def build_star(spark: SparkSession, raw: RawTables, store: TableStore, at: datetime | str) -> StarBuild:
     """Build staging (views), the seven marts (tables) and a first status history at ``at``.
 
@@ -34,24 +58,13 @@ def build_star(spark: SparkSession, raw: RawTables, store: TableStore, at: datet
     every write, over the written tables, and is stored too; a failing
     assertion does not undo the writes.
     """
-    star = Star(raw)
-    relations: dict[str, DataFrame] = {}
-    for name in Star.STAGING:
-        relations[name] = publish_view(getattr(star, name), name)
-    for name in Star.MARTS:
-        store.replace(getattr(star, name), MARTS, name)
-        relations[name] = store.read(MARTS, name)
+    relations = write_marts(Star(raw), store)
     source, rejected = h.prepare_source(raw.table("shop_orders"), "order_id", ORDER_COLUMNS)
     store.replace(rejected, SNAPSHOTS, "first_order_status_rejected_keys")
     store.replace(h.scd2_init(source, "order_id", at).select(*order_history.HISTORY_COLUMNS), SNAPSHOTS, "first_order_status")
     relations["order_status_history"] = store.read(SNAPSHOTS, "first_order_status")
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation"), "row_count") for name, df in relations.items()]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    store.replace(counts, AUDIT, "star_row_counts")
-    suite_inputs = {n: relations[n] for n in ("stg_orders", "fct_order_items", "fct_payments", "dim_customers", "dim_products", "dim_sellers")}
-    store.replace(checks.quality_suite(suite_inputs), AUDIT, "quality_suite")
+    store.replace(row_counts(relations), AUDIT, "star_row_counts")
+    store.replace(checks.quality_suite({n: relations[n] for n in CHECKED}), AUDIT, "quality_suite")
     return StarBuild(store.read(AUDIT, "star_row_counts"), store.read(AUDIT, "quality_suite"))
 
 

@@ -12,6 +12,7 @@ failed write never damages the published table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starloom.workspace import run_id
 
@@ -92,15 +93,15 @@ class TableStore:
             key += mark
         target = f"{self.table_path(namespace, name)}/{_PREFIX}{key}"
         df.write.mode("errorifexists").parquet(target)
-        self.publish(namespace, name, target)
+        self.publish(namespace, name, target, df.schema)
         return target
 
-    def publish(self, namespace: str, name: str, path: str) -> None:
-        """Point the catalog name ``namespace.name`` at ``path``."""
+    def publish(self, namespace: str, name: str, path: str, schema: StructType | None = None) -> None:
+        """Point the catalog name ``namespace.name`` at ``path``; a given schema saves reading it from the files."""
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
+        spark.catalog.createTable(f"`{namespace}`.`{name}`", path, "parquet", schema)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

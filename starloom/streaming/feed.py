@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.columns import normalized_status
 from starloom.operators.sizing import broadcast_if_small
 from starloom.plans import order_history
+from starloom.plans.order_history import latest_rows
 from starloom.sources.schemas import ORDER_COLUMNS, ORDER_STATUS_FEED
 from starloom.sources.store import TableStore, list_dir
 
@@ -104,20 +105,6 @@ def history_handler(spark: SparkSession, store: TableStore, job: str = "order_st
 # -- latest state upsert -------------------------------------------------------------------
 
 
-def _latest_first() -> list[Column]:
-    return [
-        F.col("extract_at").desc(),
-        F.col("order_status").asc_nulls_last(),
-        F.col("order_delivered_customer_date").asc_nulls_last(),
-    ]
-
-
-def latest_rows(rows: DataFrame) -> DataFrame:
-    """One row per order: greatest extract_at, then smallest status, then smallest delivery time."""
-    w = Window.partitionBy("order_id").orderBy(*_latest_first(), *[F.col(c).asc_nulls_last() for c in ORDER_COLUMNS])
-    return rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
-
-
 def upsert_handler(store: TableStore, job: str = "latest_order_state"):
     """foreachBatch handler merging each batch into the current-state table by order id."""
 

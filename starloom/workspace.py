@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -36,3 +36,10 @@ def run_id() -> str:
 def job_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared workspace."""
     return f"{workspace_root(spark)}/starloom/{job}/{run_id()}"
+
+
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written once to the shared workspace and read back, so that later steps neither repeat nor lose it."""
+    path = job_root(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -146,6 +146,9 @@ def test_recommended_settings_scale_with_input():
     big = recommended_settings(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    # the partitions hold all of the input, and small inputs keep small partitions
+    assert int(big["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) * 100_000 >= 4 * (100 << 40)
+    assert int(small["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) == 128 << 20
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
