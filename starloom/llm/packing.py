@@ -9,15 +9,19 @@ and only the last sequence is padded.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.merges import Merges, spread
 from starloom.llm.tables import staged, text_or_empty
 
 LENGTH = 4096
@@ -25,7 +29,9 @@ END_ID = 2
 DIMENSIONS = 3
 BITS = 16
 #: Most words whose tokens one task remembers.
-MEMORY = 500_000
+MEMORY = 200_000
+#: Texts encoded at a time.
+ROWS = 512
 
 
 def hilbert_keys(points: np.ndarray) -> np.ndarray:
@@ -55,11 +61,21 @@ def hilbert_keys(points: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself where printable, else one from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(x if x in plain else next(others)) for x in range(256)]
+
+
 class Encoder:
     """Token ids and direction of texts.
 
-    ASCII white space always ends a token, so words are encoded one by one and
-    remembered; ids are those of the tokenizer for the whole text.
+    ASCII white space always ends a token, so texts are encoded word by word,
+    the new words of many texts at once.  The first ``MEMORY`` words, which
+    include the frequent ones, are remembered.  Words that the tokenizer may
+    treat in a special way are left to its library; ids are always those of the
+    tokenizer for the whole text.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -75,37 +91,104 @@ class Encoder:
 
         return Tokenizer.from_str(self.definition)
 
-    def forget(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.starts = self.sizes = self.ids = np.zeros(0, np.int64)
-        self.vectors = np.zeros((0, DIMENSIONS), np.float32)
+    @cached_property
+    def rules(self) -> tuple[Merges, np.ndarray, np.ndarray, Callable, Callable] | None:
+        """Merges, ids of a byte within and at the end of a part, how lines of words split, and what only the library treats.
+
+        None for tokenizers other than lower-case byte-level ones with word ends.
+        """
+        import regex
+
+        known = json.loads(self.definition)
+        model, steps = known["model"], [x.get("type") for x in (known.get("normalizer") or {}).get("normalizers", [])]
+        before = (known.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        if steps != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in before] != ["Split", "ByteLevel"] or model.get("end_of_word_suffix") != "</w>":
+            return None
+        ids = model["vocab"]
+        pairs = [x.split(" ") if isinstance(x, str) else x for x in model["merges"]]
+        left, right, made = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).T
+        inner, last = (np.array([ids[x + end] for x in _byte_letters()]) for end in ("", "</w>"))
+        # Odd spaces, control characters, special tokens and the Greek sigma, whose lower case varies, go to the library.
+        marks = "|".join(regex.escape(x["content"]) for x in known["added_tokens"])
+        odd = regex.compile(rf"Σ|[^\S\n]|(?!\n)\p{{C}}|{marks}" if marks else r"Σ|[^\S\n]|(?!\n)\p{C}")
+        parts = regex.compile(before[0]["pattern"]["Regex"] + "|\n")
+        return Merges(left, right, made, np.arange(len(made))), inner, last, parts.findall, odd.finditer
+
+    def _encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end, and how many each has."""
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if self.rules is None:
+            found = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode() for x in words], add_special_tokens=False)]
+            return np.fromiter((i for x in found for i in x), np.int64), np.array([*map(len, found)], np.int64)
+        merges, inner, last, split, odd = self.rules
+        # All words are looked at as one text with a line each.
+        text, left = b"\n".join(words).decode(), []
+        strange = [x.start() for x in odd(text)]
+        if strange:
+            lines = text.split("\n")
+            left = np.unique(np.searchsorted(np.cumsum([len(x) + 1 for x in lines]), strange, side="right")).tolist()
+            for i in left:
+                lines[i] = ""
+            text = "\n".join(lines)
+        text = text.lower() if text.isascii() else normalize("NFC", text).lower()
+        parts = split(text)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        if not text.isascii():
+            codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            wide = 1 + (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
+            sizes = np.add.reduceat(wide, np.cumsum(sizes) - sizes)
+        data = np.frombuffer(text.encode(), np.uint8)
+        ends = np.cumsum(sizes) - 1
+        symbols = inner[data]
+        symbols[ends] = last[data[ends]]
+        line = data[ends] == ord("\n")
+        of = np.cumsum(line)[~line]
+        ids, made = merges.apply(symbols[data != ord("\n")], sizes[~line])
+        sizes = np.bincount(of, weights=made, minlength=len(words)).astype(np.int64)
+        if left:
+            found = [x.ids for x in self.tokenizer.encode_batch_fast([words[i].decode() for i in left], add_special_tokens=False)]
+            starts = np.cumsum(sizes) - sizes
+            ids = np.insert(ids, np.repeat(starts[left], [*map(len, found)]), [i for x in found for i in x])
+            sizes[left] = [*map(len, found)]
+        return ids, sizes
 
     def learn(self, words: set[bytes]) -> None:
+        """Encode the words not met yet, and drop those beyond ``MEMORY`` that the last call added."""
         from xxhash import xxh3_64_intdigest
 
-        if not hasattr(self, "places") or len(self.places) > MEMORY:
-            self.forget()
-        new = [x for x in words if x not in self.places]
-        if not new:
-            return
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found])
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int64, sizes.sum())])
+        if not hasattr(self, "places"):
+            self.places: dict[bytes, int] = {}
+            self.sizes = self.ids = np.zeros(0, np.int64)
+            self.vectors = np.zeros((0, DIMENSIONS), np.float32)
+            self.passing: list[bytes] = []
+        for x in self.passing:
+            del self.places[x]
+        held = len(self.places)
+        self.ids, self.sizes, self.vectors = self.ids[: self.sizes[:held].sum()], self.sizes[:held], self.vectors[:held]
+        new = [*words.difference(self.places)]
+        self.passing = new[max(0, MEMORY - held) :]
+        ids, sizes = self._encoded(new)
+        self.places.update(zip(new, range(held, held + len(new)), strict=True))
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         hashed = np.array([xxh3_64_intdigest(x) for x in new], np.uint64)
         parts = [((hashed >> np.uint64(20 * i)) & np.uint64(0xFFFFF)).astype(np.float32) / 0x80000 - 1 for i in range(DIMENSIONS)]
         self.vectors = np.concatenate([self.vectors, np.stack(parts, axis=1)])
 
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids with the end id, and the sum of the word vectors."""
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+    def encode(self, texts: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Ids of each text with the end id, and the sum of its word vectors; all words must have been learned."""
+        counts = np.fromiter(map(len, texts), np.int64, len(texts))
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
         sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(at) else 0
-        ids = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(total)]
-        return np.append(ids, self.end_id), self.vectors[at].sum(axis=0)
+        ids = self.ids[spread(self.starts[at], sizes)]
+        before = np.append(0, np.cumsum(sizes))
+        ends = np.cumsum(counts)
+        vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+        some = counts > 0
+        if some.any():
+            vectors[some] = np.add.reduceat(self.vectors[at], (ends - counts)[some], axis=0)
+        return [np.append(x, self.end_id) for x in np.split(ids, before[ends[:-1]])], vectors
 
 
 def _tokens(rows: DataFrame, encoder: Encoder, kind: str) -> DataFrame:
@@ -113,16 +196,15 @@ def _tokens(rows: DataFrame, encoder: Encoder, kind: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
                 texts = [x.split() for x in part.column("bytes").to_pylist()]
-                shared.value.learn({word for x in texts for word in x})
-                found = [shared.value.encode(x) for x in texts]
-                vectors = np.stack([x[1] for x in found])
+                shared.value.learn(set().union(*texts))
+                found, vectors = shared.value.encode(texts)
                 vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
                 keys = hilbert_keys(np.minimum((vectors + 1) * 2 ** (BITS - 1), 2**BITS - 1))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(keys), pa.array([len(x[0]) for x in found], pa.int64()), pa.array([x[0].astype(kind).tobytes() for x in found], pa.binary())],
+                    [part.column("doc_id"), pa.array(keys), pa.array([*map(len, found)], pa.int64()), pa.array([x.astype(kind).tobytes() for x in found], pa.binary())],
                     ["doc_id", "key", "doc_tokens", "ids"],
                 )
 

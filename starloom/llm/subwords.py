@@ -3,14 +3,8 @@
 A byte-pair model joins, again and again, the neighbouring symbols whose joint
 piece has the best rank, the leftmost first.  Two characters can only end up in
 one piece if they stand side by side in some piece of the vocabulary, so a text
-falls apart into words at all other places.  Each distinct word of a block is
-encoded once: all words lie in one flat array of symbols, and every round finds
-the best pair of each word and joins it everywhere at once.  Words without a
-pair to join leave the array.
-
-A few pieces can be continued by a better-ranked one.  Of these only the
-leftmost occurrence in a word is joined in a round, so the order of joins, and
-with it the result, is that of one join at a time.
+falls apart into words at all other places.  The distinct words of a block are
+encoded together, in rounds of merges (see ``merges``).
 """
 
 from __future__ import annotations
@@ -24,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.hashing import Table, mix
+from starloom.llm.merges import Merges, pair_key, spread
 from starloom.llm.tables import text_or_empty
 
 SPACE = "▁"
@@ -31,20 +26,9 @@ SPACE = "▁"
 BLOCK = 1 << 18
 #: Texts taken out of a batch at a time.
 ROWS = 256
-_NONE = np.int32(np.iinfo(np.int32).max)
 _LAST_CODE = 0x110000
 
 
-def _key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left.astype(np.int64) << 32) | right.astype(np.int64)
-
-
-def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Places ``start, start + 1, ...`` of each run, one run after the other."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)
-
-
 class SubwordModel:
     """A byte-pair SentencePiece model with byte fallback and no text normalisation.
 
@@ -94,23 +78,13 @@ class SubwordModel:
         return out
 
     @cached_property
-    def joins(self) -> tuple[Table, np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs of symbols that make a piece, that piece, ranks of pieces, and which pieces are joined one by one."""
+    def merges(self) -> Merges:
+        """All ways to make a piece of two others; the piece's score ranks them."""
         number = lambda x: self.numbers.get(x, self.symbols[ord(x)] if len(x) == 1 else None)
-        _, ranks, shared = np.unique(-self.scores, return_inverse=True, return_counts=True)
-        single = shared[ranks] > 1
-        keys, made = [], []
-        for piece, i in self.numbers.items():
-            for cut in range(1, len(piece)):
-                left, right = number(piece[:cut]), number(piece[cut:])
-                if left is None or right is None:
-                    continue
-                keys.append((int(left) << 32) | int(right))
-                made.append(i)
-                for part in (left, right):
-                    if part < len(self.pieces) and ranks[i] <= ranks[part]:
-                        single[part] = True
-        return Table(np.array(keys, np.int64)), np.array(made, np.int32), np.append(ranks.astype(np.int32), _NONE), single
+        _, ranks = np.unique(-self.scores, return_inverse=True)
+        found = [(number(x[:cut]), number(x[cut:]), i) for x, i in self.numbers.items() for cut in range(1, len(x))]
+        left, right, made = np.array([x for x in found if x[0] is not None and x[1] is not None]).T
+        return Merges(left, right, made, ranks[made])
 
     @cached_property
     def neighbours(self) -> Table:
@@ -118,54 +92,6 @@ class SubwordModel:
         pairs = {(int(self.symbols[ord(a)]) << 32) | int(self.symbols[ord(b)]) for x in self.numbers for a, b in zip(x, x[1:], strict=False)}
         return Table(np.array(sorted(pairs), np.int64))
 
-    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        table, made, _, _ = self.joins
-        at = table.find(_key(left, right))
-        return np.where(at >= 0, made[at], -1)
-
-    def encode_words(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols left of each word after all joins, and how many each has; the words lie end to end in ``symbols``."""
-        ranks, single = self.joins[2:]
-        word = np.repeat(np.arange(len(sizes)), sizes)
-        inner = word[1:] == word[:-1]
-        joined = np.full(len(symbols), -1, np.int32)  # what a symbol and the next one make
-        joined[:-1][inner] = self._joined(symbols[:-1][inner], symbols[1:][inner])
-        done = []
-        while len(symbols):
-            rank = ranks[joined]
-            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            lengths = np.diff(np.append(starts, len(word)))
-            best = np.minimum.reduceat(rank, starts)
-            open_ = np.repeat(best < _NONE, lengths)
-            if not open_.all():
-                done.append((word[~open_], symbols[~open_]))
-                word, symbols, joined, rank = word[open_], symbols[open_], joined[open_], rank[open_]
-                best = np.repeat(best, lengths)[open_]
-            else:
-                best = np.repeat(best, lengths)
-            if not len(symbols):
-                break
-            at = np.flatnonzero(rank == best)
-            order = np.arange(len(at))
-            first = np.append(True, word[at[1:]] != word[at[:-1]])
-            alone = np.append(True, np.diff(at) != 1) | first
-            run = order - np.maximum.accumulate(np.where(alone, order, 0))
-            at = at[(run % 2 == 0) & (first | ~single[joined[at]])]
-
-            symbols[at] = joined[at]
-            kept = np.ones(len(symbols), bool)
-            kept[at + 1] = False
-            now = at - np.arange(len(at))  # where the joined symbols lie once their right halves are gone
-            word, symbols, joined = word[kept], symbols[kept], joined[kept]
-            changed = np.union1d(now, now[now > 0] - 1)
-            joined[changed] = -1
-            changed = changed[changed < len(word) - 1]
-            changed = changed[word[changed] == word[changed + 1]]
-            joined[changed] = self._joined(symbols[changed], symbols[changed + 1])
-        word = np.concatenate([x[0] for x in done])
-        order = np.argsort(word, kind="stable")
-        return np.concatenate([x[1] for x in done])[order], np.bincount(word, minlength=len(sizes))
-
     def _ids(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Write symbols that are no pieces as bytes."""
         strange = symbols >= len(self.pieces)
@@ -189,7 +115,7 @@ class SubwordModel:
             part = self.symbols[codes[at : at + BLOCK + 1]]
             size = min(BLOCK, len(codes) - at)
             cut = np.ones(size, bool)  # whether a word ends after the character
-            cut[: len(part) - 1] = (self.neighbours.find(_key(part[:-1], part[1:])) < 0) | fresh[at + 1 : at + len(part)]
+            cut[: len(part) - 1] = (self.neighbours.find(pair_key(part[:-1], part[1:])) < 0) | fresh[at + 1 : at + len(part)]
             symbols.append(part[:size])
             starts.append(np.flatnonzero(cut) + at + 1)
             if len(starts[-1]):
@@ -212,8 +138,8 @@ class SubwordModel:
             weight = np.cumprod(np.full(int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64))
             names = np.add.reduceat(mix(symbols.astype(np.uint64) + np.uint64(1)) * weight[place], starts)
             _, example, kind = np.unique(names, return_index=True, return_inverse=True)
-            ids, pieces = self._ids(*self.encode_words(symbols[_spread(starts[example], lengths[example])], lengths[example]))
-            found.append(ids[_spread((np.cumsum(pieces) - pieces)[kind], pieces[kind])].astype(np.int32))
+            ids, pieces = self._ids(*self.merges.apply(symbols[spread(starts[example], lengths[example])], lengths[example]))
+            found.append(ids[spread((np.cumsum(pieces) - pieces)[kind], pieces[kind])].astype(np.int32))
             text = np.searchsorted(first, starts + at, side="right") - 1
             counts += np.bincount(text, weights=pieces[kind], minlength=len(texts)).astype(np.int64)
             at += len(symbols)
@@ -249,7 +175,7 @@ class SubwordModel:
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """Texts of the ids that lie end to end, ``counts`` of them each."""
         flat, starts, sizes = self.spelled
-        data = flat[_spread(starts[ids], sizes[ids])].tobytes()
+        data = flat[spread(starts[ids], sizes[ids])].tobytes()
         ends = np.append(0, np.cumsum(sizes[ids]))
         out, at = [], 0
         for count in counts.tolist():
