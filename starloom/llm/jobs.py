@@ -7,6 +7,7 @@ lang, source), ``labels`` (doc_id, toxic) and ``pages`` (page_id, url, html).
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from starloom.llm import exact_dedup, language_model, mixing, near_dedup, packin
 #: Weights of the mix by domain and by domain and language; what isn't named weighs 1.
 MIX_WEIGHTS = {("domain0",): 4.0, ("domain1",): 2.0, ("domain0", "en"): 3.0, ("domain1", "en"): 2.0}
 SOURCES_PER_DOMAIN = 5
-SURROGATE_KEY = "starloom"
+#: Session setting that holds the secret key of surrogates; without it each run draws a key of its own.
+SURROGATE_KEY = "spark.starloom.surrogates.key"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,7 +76,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with personal data replaced."""
-    return surrogates.replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), SURROGATE_KEY)
+    key = spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(16)
+    return surrogates.replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,10 +76,12 @@ def mix(
     """
     spark = docs.sparkSession
     leaf = F.xxhash64(*(F.coalesce(F.concat(F.lit("="), x.cast("string")), F.lit("")) for x in levels))
-    order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 1)
+    name = F.xxhash64(F.col(key), F.col(text))
+    # Every epoch has an order of its own; only the last one of a leaf is cut, so that one counts.
+    order = lambda name, epoch: F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, name), 1)
     names = [f"level_{i}" for i in range(len(levels))]
     rows = staged(
-        docs.select(*(x.cast("string").alias(n) for x, n in zip(levels, names, strict=True)), leaf.alias("leaf"), order.alias("order"), word_count(text).alias("words")),
+        docs.select(*(x.cast("string").alias(n) for x, n in zip(levels, names, strict=True)), leaf.alias("leaf"), name.alias("name"), word_count(text).alias("words")),
         "mixing",
     )
     # One row per leaf of the tree: the values of ``levels`` that occur.
@@ -97,14 +99,17 @@ def mix(
     # The last document of each prefix: find its slice of the order first, then the document.
     per_slice = Window.partitionBy("leaf").orderBy("slice")
     width = (1 << 63) // SLICES
-    sliced = rows.select("leaf", "order", "words", F.expr(f"order div {width}").alias("slice"))
+    sliced = rows.join(plan.select("leaf", "whole"), "leaf").select("leaf", order(F.col("name"), F.col("whole")).alias("order"), "words")
+    sliced = sliced.withColumn("slice", F.expr(f"order div {width}"))
     sums = sliced.groupBy("leaf", "slice").agg(F.sum("words").alias("inside"))
     sums = sums.withColumn("before", F.sum("inside").over(per_slice) - F.col("inside"))
     last = staged(sums.join(plan, "leaf").where("before < rest and before + inside >= rest").select("leaf", "slice", "before", "rest"), "mixing")
     running = F.sum("words").over(Window.partitionBy("leaf").orderBy("order")) - F.col("words")
     ends = sliced.join(F.broadcast(last), ["leaf", "slice"]).withColumn("before", F.col("before") + running)
     ends = staged(ends.where("before < rest").groupBy("leaf").agg(F.max("order").alias("end")), "mixing")
-    plan = plan.join(F.broadcast(ends), "leaf", "left").select(F.col("leaf").alias("_leaf"), F.col("whole").alias("_whole"), F.col("end").alias("_end"))
-    times = F.col("_whole") + F.when(order <= F.col("_end"), 1).otherwise(0)
-    chosen = docs.withColumn("_leaf", leaf).join(F.broadcast(plan), "_leaf").withColumn("_times", times).where("_times > 0")
-    return chosen.withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    plan = plan.join(F.broadcast(ends), "leaf", "left").select("leaf", F.struct("whole", "end").alias("share"))
+    # The document travels as one column, so its names can't clash with those used here.
+    chosen = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), leaf.alias("leaf"), name.alias("name")).join(F.broadcast(plan), "leaf")
+    whole, end = F.col("share.whole"), F.col("share.end")
+    times = whole + F.when(order(F.col("name"), whole) <= end, 1).otherwise(0)
+    return chosen.select("doc", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("doc.*")

@@ -2,11 +2,15 @@
 
 Emails, phone and card numbers, IP addresses, titled names and credentials are
 found by pattern.  Each gets a surrogate derived from a secret key: digits stay
-digits, letters stay letters of their script and case, card numbers keep a
-valid check digit, and a name keeps its title and last letter, which carry its
-gender.  One person's address has the same surrogate everywhere, also when
-written in another case or with other separators, and two addresses never
-share one: surrogates that collide are drawn again.
+digits, vowels stay vowels and consonants consonants of their script and case,
+and phone and card numbers keep their country code and a valid check digit.
+Names are replaced word by word; the title stays, and so does the last letter,
+which in many languages carries the gender.  So "Mrs Anna Smith" and "Mrs. Smith"
+still share their surname.
+
+One entity has the same surrogate everywhere, also when written in another case
+or with other separators, and two entities never share one: surrogates that
+collide are drawn again, with more letters after some draws.
 """
 
 from __future__ import annotations
@@ -26,18 +30,25 @@ PATTERN = "|".join(
         r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",
         r"(?<!\d)[3-6]\d{3}(?:[ -]?\d{4}){3}(?!\d)",
         r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-        rf"\b(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+        rf"(?<=\b(?:{TITLES})\.? )\p{{Lu}}\p{{Ll}}+",
+        rf"(?<=\b(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}{{1,40}} )\p{{Lu}}\p{{Ll}}+",
     ]
 )
 #: What stays as it is before and after the part that is replaced.
-PREFIX = rf"^(?:{CREDENTIAL}|AKIA|\+\d{{1,3}}|(?:{TITLES})\.? )"
-SUFFIX = r"(?<=@.{1,200})\.\p{L}+$|(?<=^(?:" + TITLES + r")\.? .{1,100})\p{L}$"
+#: International dialling codes have one digit for North America and Russia, and two or three elsewhere.
+COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+PREFIX = rf"^(?:{CREDENTIAL}|AKIA|{COUNTRY_CODE})"
+IS_NAME = r"^\p{L}+$"
+SUFFIX = r"(?<=@.{1,200})\.\p{L}+$|(?<=^\p{L}{1,100})\p{L}$"
+DIGITS = "0123456789"
+#: Vowels and consonants by script.
 ALPHABETS = {
-    "digits": "0123456789",
-    "Latin": "abcdefghijklmnopqrstuvwxyz",
-    "Greek": "αβγδεζηθικλμνξοπρστυφχψω",
-    "Cyrillic": "абвгдежзийклмнопрстуфхцчшщъыьэюя",
+    "Latin": ("aeiou", "bcdfghjklmnpqrstvwxyz"),
+    "Greek": ("αεηιουω", "βγδζθκλμνξπρστφχψ"),
+    "Cyrillic": ("аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ"),
 }
+#: Draws after which a name or address gets one more letter.
+DRAWS_PER_LENGTH = 4
 IS_CARD, IS_ADDRESS = r"^[3-6]\d{3}(?:[ -]?\d{4}){3}$", r"^\d+\.\d+\.\d+\.\d+$"
 
 
@@ -58,12 +69,10 @@ def _letters(value: Column, seed: Column) -> Column:
     def draw(char: Column, i: Column) -> Column:
         place = F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"[^\p{L}\d]", ""))
         number = F.xxhash64(seed, place)
-        lower = F.when(char.rlike(r"\p{IsGreek}"), _pick(ALPHABETS["Greek"], number)).when(
-            char.rlike(r"\p{IsCyrillic}"), _pick(ALPHABETS["Cyrillic"], number)
-        )
-        lower = lower.otherwise(_pick(ALPHABETS["Latin"], number))
+        of = lambda script: F.when(F.lower(char).rlike(f"[{ALPHABETS[script][0]}]"), _pick(ALPHABETS[script][0], number)).otherwise(_pick(ALPHABETS[script][1], number))
+        lower = F.when(char.rlike(r"\p{IsGreek}"), of("Greek")).when(char.rlike(r"\p{IsCyrillic}"), of("Cyrillic")).otherwise(of("Latin"))
         letter = F.when(char.rlike(r"\p{Lu}"), F.upper(lower)).otherwise(lower)
-        return F.when(char.rlike(r"\d"), _pick(ALPHABETS["digits"], number)).when(char.rlike(r"\p{L}"), letter).otherwise(char)
+        return F.when(char.rlike(r"\d"), _pick(DIGITS, number)).when(char.rlike(r"\p{L}"), letter).otherwise(char)
 
     return F.array_join(F.transform(F.split(value, ""), draw), "")
 
@@ -76,11 +85,14 @@ def _with_check_digit(card: Column) -> Column:
     return F.concat(F.substring(card, F.lit(1), F.length(card) - 1), F.pmod(10 - total % 10, F.lit(10)).cast("string"))
 
 
-def surrogate(value: Column, seed: Column) -> Column:
-    """The replacement of ``value``; ``seed`` is a hash of the key, the entity's identity and the number of the draw."""
+def surrogate(value: Column, key: str) -> Column:
+    """The replacement of ``value``, drawn from the key and the columns ``identity`` and ``draw`` of its entity."""
+    seed = F.xxhash64(F.lit(key), "identity", "draw")
     prefix, suffix = F.regexp_extract(value, PREFIX, 0), F.regexp_extract(value, SUFFIX, 0)
     body = F.substring(value, F.length(prefix) + 1, F.length(value) - F.length(prefix) - F.length(suffix))
-    drawn = F.concat(prefix, _letters(body, seed), suffix)
+    more = F.repeat(F.lit("an"), F.floor(F.col("draw") / DRAWS_PER_LENGTH).cast("int"))
+    longer = F.when(value.rlike(IS_NAME), F.concat(body, more)).when(value.contains("@"), F.concat(more, body)).otherwise(body)
+    drawn = F.concat(prefix, _letters(longer, seed), suffix)
     octet = lambda i: F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1
     first = F.concat(F.substring(value, 1, 1), F.substring(drawn, F.lit(2), F.length(drawn)))
     return F.when(value.rlike(IS_ADDRESS), F.concat_ws(".", F.lit("10"), octet(1), octet(2), octet(3))).when(
@@ -90,11 +102,11 @@ def surrogate(value: Column, seed: Column) -> Column:
 
 def _draws(values: DataFrame, key: str) -> DataFrame:
     """``identity, draw``: which draw gives each entity a surrogate that no other entity has or is."""
-    known = staged(values.select("identity").distinct(), "surrogates")
+    known = staged(values.groupBy("identity").agg(F.min("value").alias("spelling")), "surrogates")
     settled = None
     open_draws = known.withColumn("draw", F.lit(0))
     while True:
-        tried = staged(open_draws.withColumn("result", _identity(surrogate(F.col("identity"), F.xxhash64(F.lit(key), "identity", "draw")))), "surrogates")
+        tried = staged(open_draws.withColumn("result", _identity(surrogate(F.col("spelling"), key))), "surrogates")
         rivals = tried.select("result", F.struct(F.lit(1).alias("late"), "identity").alias("owner")).unionByName(
             known.select(F.col("identity").alias("result"), F.struct(F.lit(0).alias("late"), "identity").alias("owner"))
         )
@@ -104,7 +116,7 @@ def _draws(values: DataFrame, key: str) -> DataFrame:
         judged = staged(tried.join(owners, "result").withColumn("won", (F.col("owner.late") == 1) & (F.col("owner.identity") == F.col("identity"))), "surrogates")
         won = judged.where("won").select("identity", "draw", "result")
         settled = won if settled is None else settled.unionByName(won)
-        open_draws = judged.where(~F.col("won")).select("identity", (F.col("draw") + 1).alias("draw"))
+        open_draws = judged.where(~F.col("won")).select("identity", "spelling", (F.col("draw") + 1).alias("draw"))
         if open_draws.isEmpty():
             return settled.select("identity", "draw")
 
@@ -128,7 +140,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     mentions = with_data.select("row", F.posexplode("found").alias("place", "value"))
     values = staged(mentions.groupBy("value").agg(F.count(F.lit(1)).alias("mentions")).withColumn("identity", _identity(F.col("value"))), "surrogates")
     drawn = values.join(_draws(values, key), "identity")
-    replaced = staged(drawn.select("value", "mentions", surrogate(F.col("value"), F.xxhash64(F.lit(key), "identity", "draw")).alias("new")), "surrogates")
+    replaced = staged(drawn.select("value", "mentions", surrogate(F.col("value"), key).alias("new")), "surrogates")
     per_row = join_groups(mentions, replaced, "value", "mentions", with_data.count()).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("place", "new"))).alias("drawn")
     )

@@ -25,8 +25,6 @@ from starloom.llm.tables import text_or_empty
 from starloom.llm.words import words_of
 
 PER_CLASS = 2000
-#: Longer texts aren't used for training.
-MAX_TRAINING_BYTES = 20_000
 WINDOW = 32
 STEP = WINDOW // 2
 GRAM = 4
@@ -60,7 +58,7 @@ class Odds:
             words = set(words_of(text))
             counts[y][0].update(words)
             counts[y][1].update({g for x in words for g in _grams(x)})
-        share = float(toxic.mean())
+        share = float(toxic.mean()) if len(toxic) else 0.0
 
         def odds(kind: int) -> dict[bytes, float]:
             clean, bad = counts[0][kind], counts[1][kind]
@@ -222,7 +220,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         part = part.orderBy(F.xxhash64("_id", F.lit(y)), "_id").limit(per_class)
         chosen = part if chosen is None else chosen.unionByName(part)
     body = text_or_empty(text).cast("binary")
-    texts = docs.where(F.length(body) <= MAX_TRAINING_BYTES).select(F.col(key).alias("_id"), body.alias("_bytes"))
+    texts = docs.select(F.col(key).alias("_id"), body.alias("_bytes"))
     sample = texts.join(F.broadcast(chosen), "_id").orderBy("_id", "_bytes").toArrow()  # at most 2 * per_class ids
     return Classifier(sample.column("_bytes").to_pylist(), sample.column("_toxic").to_numpy().astype(int))
 

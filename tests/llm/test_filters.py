@@ -95,7 +95,7 @@ def test_surrogates(spark):
     ]
     docs = spark.createDataFrame([(i, t, 9) for i, t in enumerate(texts)], "doc_id long, text string, n_replaced int")
     got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
-    assert [got[i].n_replaced for i in range(6)] == [2, 3, 3, 0, 0, 0] and all(got[i].text == texts[i] for i in (3, 4, 5))
+    assert [got[i].n_replaced for i in range(6)] == [2, 3, 4, 0, 0, 0] and all(got[i].text == texts[i] for i in (3, 4, 5))
     first, second = re.findall(r"\S+@\S+\.com", got[0].text)
     assert first.lower() == second and second != "ann.lee@mail.example.com" and re.fullmatch(r"[A-Z][a-z]{2}\.[A-Z][a-z]{2}@.*", first)
     a, b = re.match(r"(\+1 \(\d{3}\) \d{3}-\d{4}) and (\+1 \d{3} \d{3} \d{4}), card", got[1].text).groups()
@@ -105,6 +105,20 @@ def test_surrogates(spark):
     assert re.match(r"Mrs [A-Z][a-z]+ [A-Z][a-z]{3}h at 10\.", got[2].text) and "Smith" not in got[2].text
 
 
+def test_surrogates_keep_people_apart_and_together(spark):
+    # Made-up names and numbers.
+    short = [f"Mr {chr(x)}b" for x in range(ord("A"), ord("Z") + 1)]
+    texts = [*short, "+12625553752", "+1 262 555 3752", "+49 30 1234 5678", "Mrs Anna Smith", "Mrs. Smith", "Mrs Smith", "Г-жа Иванова"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {texts[r.doc_id]: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert len({got[x] for x in short}) == 26 and not {got[x] for x in short} & {*short}
+    assert got["+12625553752"] == re.sub(" ", "", got["+1 262 555 3752"]) != "+12625553752"
+    assert re.fullmatch(r"\+49 \d\d \d{4} \d{4}", got["+49 30 1234 5678"])
+    assert got["Mrs Anna Smith"].split()[-1] == got["Mrs. Smith"].split()[-1] == got["Mrs Smith"].split()[-1] != "Smith"
+    assert re.fullmatch(r"Г-жа [А-Я][а-я]+а", got["Г-жа Иванова"])
+    assert surrogates.replace_personal_data(docs.limit(0), "key").collect() == []
+
+
 def test_credentials_in_any_case(spark):
     # Made-up credentials.
     values = {'TOKEN = "': "9233A8EC01", "Password: ": "abcDEF0123", "API_KEY=": "k3y-K3Y-k3y", "secret=": "abcdef0123"}
@@ -126,3 +140,42 @@ def test_mix_meets_its_budget(spark):
     total = docs.agg(F.sum(F.length("text") / 2)).first()[0]
     assert mixed.columns == docs.columns and all(abs(n - 0.2 * total) <= 7 for n in words.values()) and len(words) == 3
     assert mixing.mix(docs.limit(0), [F.col("source")], {}).collect() == []
+
+
+def test_mix_takes_whole_epochs_and_one_seeded_prefix(spark):
+    # The columns have names that the operator uses itself.
+    columns = "doc_id long, text string, source string, leaf string, _leaf string, whole int, share int, _times int"
+    docs = spark.createDataFrame([(i, "w " * (i % 5) if i % 9 else None, "ab"[i % 2], "x", "y", 7, 8, 9) for i in range(60)], columns)
+    mixed = mixing.mix(docs, [F.col("source")], {("a",): 3.0}, budget=1.0, epochs=3, seed=5)
+    assert mixed.columns == docs.columns and {tuple(r)[3:] for r in mixed.collect()} == {("x", "y", 7, 8, 9)}
+    got = Counter(r.doc_id for r in mixed.collect())
+    rows = docs.withColumn("name", F.xxhash64("doc_id", "text"))
+    words = {r.doc_id: max(1, len((r.text or "").split())) for r in docs.collect()}
+    total = sum(words.values())
+    supply = {(x,): 3.0 * sum(n for i, n in words.items() if "ab"[i % 2] == x) for x in "ab"}
+    budgets = mixing.share_budget(supply, {("a",): 3.0}, total)
+    for (source,), amount in budgets.items():
+        mine = sum(n for i, n in words.items() if "ab"[i % 2] == source)
+        whole, rest = divmod(amount, mine)
+        order = rows.where(F.col("source") == source).select("doc_id", F.shiftrightunsigned(F.xxhash64(F.lit(5), F.lit(int(whole)), "name"), 1).alias("at"))
+        want = Counter()
+        for r in sorted(order.collect(), key=lambda r: r["at"]):
+            want[r.doc_id] = int(whole) + (rest > 0)
+            rest -= words[r.doc_id]
+        assert {i: n for i, n in got.items() if "ab"[i % 2] == source} == {i: n for i, n in want.items() if n}
+
+
+def test_toxicity_learns_from_long_texts_and_stands_odd_tables(spark):
+    # Made-up words stand for toxic ones; every toxic text is long.
+    rng = random.Random(4)
+    prose = lambda n: " ".join(f"w{rng.randrange(300)}" for _ in range(n))
+    texts = [prose(200) for _ in range(60)] + [f"{prose(4000)} foul{i % 3} awful vile {prose(2000)}" for i in range(30)]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0]), (None, None), (900, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(90)], "doc_id long, toxic int")
+    classifier = toxicity.train(docs, labels)
+    new = spark.createDataFrame([(1, "foul1 awful vile " + prose(20)), (2, prose(50)), (3, None)], "doc_id long, text string")
+    scores = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(new, classifier).collect()}
+    assert scores[1] > 0.5 > scores[2] and scores[3] < 0.5
+    untrained = toxicity.train(docs, labels.where("false"))
+    assert all(0 <= r.toxicity <= 1 for r in toxicity.with_toxicity(new, untrained).collect())
+    assert toxicity.with_toxicity(new.where("false"), classifier).collect() == []
