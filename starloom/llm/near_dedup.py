@@ -9,8 +9,9 @@ a threshold.  Texts with equal sets form one class, and classes are joined:
 2. In every node the classes are compared with one of them.  That links most
    near-copies, and large groups of them need no more comparisons: a node whose
    classes are all connected has nothing left to find.
-3. In the other nodes, small ones compare all classes not yet connected; large
-   ones branch again by further signature values.
+3. In the other nodes, small ones compare all classes not yet connected and
+   return the few links that connect them; large ones branch again by further
+   signature values.
 4. Independent trees repeat this.  Two classes at the threshold share no branch
    at the root of any tree with a chance of 0.2 ** ROOT_BRANCHES.
 
@@ -24,11 +25,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.llm.hashing import mix
 from starloom.llm.links import roots
+from starloom.llm.merges import spread
 from starloom.llm.tables import broadcast_if_few, join_groups, staged, text_or_empty
 from starloom.llm.words import WordHashes, words_of
 
@@ -100,38 +102,86 @@ def _value(position: Column) -> Column:
     return F.substring("signature", position * 4 + 1, F.lit(4))
 
 
+def _sets_of(nodes: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``node, shingles`` of the given classes, from one text of each."""
+    heads = staged(nodes.distinct().join(classes, "node").select(F.col("head").alias("doc")).distinct(), "near_dedup")
+    chosen = docs.join(broadcast_if_few(heads), "doc", "left_semi")
+    return staged(_full_sets(chosen, size).dropDuplicates(["node"]), "near_dedup")
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     pairs = staged(pairs, "near_dedup")
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    heads = staged(nodes.join(classes, "node").select(F.col("head").alias("doc")).distinct(), "near_dedup")
-    chosen = docs.join(broadcast_if_few(heads), "doc", "left_semi")
-    sets = staged(_full_sets(chosen, size).dropDuplicates(["node"]), "near_dedup")
+    sets = _sets_of(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))), classes, docs, size)
     side = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
     return staged(pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b"), "near_dedup")
 
 
-def _agreeing(least: int):
-    """Pairs of differently labelled classes of a node that agree in at least ``least`` signature values."""
+def _in_nodes(rows: DataFrame, total: int) -> GroupedData:
+    """``rows`` in groups of whole nodes with about ``ROWS_AT_ONCE`` rows each."""
+    return rows.groupBy(F.pmod(F.xxhash64("path"), F.lit(max(1, total // ROWS_AT_ONCE))).alias("part"))
+
+
+def _nodes(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows of each node."""
+    part = part.sort_values("path", kind="stable")
+    paths = part["path"].to_numpy()
+    edges = np.flatnonzero(np.diff(paths, prepend=~paths[0], append=~paths[-1]))
+    return (part.iloc[start:stop] for start, stop in zip(edges[:-1], edges[1:], strict=True))
+
+
+def _with_candidates(least: int):
+    """Classes of a node that agree with a differently labelled one in at least ``least`` signature values."""
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("path", kind="stable")
-        signatures = np.frombuffer(b"".join(part["signature"]), "<u4").reshape(-1, SIGNATURE)
-        nodes, labels, paths = (part[x].to_numpy() for x in ("node", "label", "path"))
-        edges = np.flatnonzero(np.diff(paths, prepend=~paths[0], append=~paths[-1]))
-        found = [np.zeros((0, 2), np.int64)]
-        for start, stop in zip(edges[:-1], edges[1:], strict=True):
-            for i in range(start, stop - 1):
-                other = np.arange(i + 1, stop)[labels[i + 1 : stop] != labels[i]]
+        found = [part.iloc[:0]]
+        for node in _nodes(part):
+            signatures = np.frombuffer(b"".join(node["signature"]), "<u4").reshape(-1, SIGNATURE)
+            labels, partner = node["label"].to_numpy(), np.zeros(len(node), bool)
+            for i in range(len(node) - 1):
+                other = np.flatnonzero(labels[i + 1 :] != labels[i]) + i + 1
                 other = other[(signatures[other] == signatures[i]).sum(axis=1) >= least]
-                found.append(np.stack([np.minimum(nodes[i], nodes[other]), np.maximum(nodes[i], nodes[other])], axis=1))
-        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+                partner[other] = True
+                partner[i] |= len(other) > 0
+            found.append(node[partner])
+        return pd.concat(found)[["path", "node", "label"]]
 
     return compare
 
 
+def _spanning_links(percent: int):
+    """Links between the classes of a node, as many as it takes to connect what is similar and not yet connected.
+
+    An index from shingles to classes gives each class its overlap with all
+    others at once, so every pair is judged on its full sets and few are returned.
+    """
+
+    def link(part: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for node in _nodes(part):
+            names, groups, sets = node["node"].to_numpy(), node["label"].to_numpy().copy(), node["shingles"].tolist()
+            sizes = np.array([*map(len, sets)])
+            starts = np.cumsum(sizes) - sizes
+            _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+            owner = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
+            first = np.cumsum(holders) - holders
+            for i in range(len(sets) - 1):
+                if (groups[i + 1 :] == groups[i]).all():
+                    continue
+                mine = codes[starts[i] : starts[i] + sizes[i]]
+                both = np.bincount(owner[spread(first[mine], holders[mine])], minlength=len(sets))
+                similar = 100 * both >= percent * (sizes + sizes[i] - both)
+                for j in np.flatnonzero(similar[i + 1 :]) + i + 1:
+                    if groups[i] != groups[j]:
+                        found.append((min(names[i], names[j]), max(names[i], names[j])))
+                        groups[groups == groups[j]] = groups[i]
+        return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+    return link
+
+
 def _members(rows: DataFrame) -> DataFrame:
     """Rows ``node, path`` of nodes with several classes, with ``size`` and the class that all are compared with as ``pivot``."""
     rows = staged(rows, "near_dedup")
@@ -175,17 +225,16 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     stars = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     sign = lambda x: classes.select(F.col("node").alias(x), F.col("signature").alias(f"sign_{x}"))
     same = sum((F.substring("sign_a", 4 * i + 1, 4) == F.substring("sign_b", 4 * i + 1, 4)).cast("int") for i in range(SIGNATURE))
-    likely = stars.join(sign("b"), "b").join(sign("a"), "a").where(same >= least).select("a", "b")
-    links = _confirmed(likely, classes, by_id, size, percent)
+    pairs = stars.join(sign("b"), "b").join(sign("a"), "a").where(same >= least).select("a", "b")
+    links = _confirmed(pairs, classes, by_id, size, percent)
     labels = roots(links)
 
-    pairs = []
+    likely = []
     members = _unsettled(members, labels)
     while True:
         small = members.where(F.col("size") <= NODE_SIZE).join(classes.select("node", "signature"), "node")
-        parts = max(1, members.count() // ROWS_AT_ONCE)
-        grouped = small.groupBy(F.pmod(F.xxhash64("path"), F.lit(parts)).alias("part"))
-        pairs.append(staged(grouped.applyInPandas(_agreeing(least), "a long, b long").distinct(), "near_dedup"))
+        grouped = _in_nodes(small.select("path", "node", "label", "signature"), members.count())
+        likely.append(staged(grouped.applyInPandas(_with_candidates(least), "path long, node long, label long"), "near_dedup"))
         large = members.where(F.col("size") > NODE_SIZE)
         if large.isEmpty():
             break
@@ -195,10 +244,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         )
         children = branched.select("node", F.xxhash64("path", "at", _value(position)).alias("path"))
         members = _unsettled(_members(children), labels)
-    more = pairs[0]
-    for x in pairs[1:]:
-        more = more.unionByName(x)
-    links = links.unionByName(_confirmed(more.distinct(), classes, by_id, size, percent))
+    found = likely[0]
+    for x in likely[1:]:
+        found = found.unionByName(x)
+    sets = _sets_of(found.select("node"), classes, by_id, size)
+    more = _in_nodes(found.join(sets, "node").select("path", "node", "label", "shingles"), found.count())
+    links = links.unionByName(staged(more.applyInPandas(_spanning_links(percent), "a long, b long"), "near_dedup"))
 
     labelled = classes.join(roots(links), "node", "left").select("node", "head", F.coalesce("root", "node").alias("root"))
     smallest = staged(labelled.groupBy("root").agg(F.min("head").alias("component")), "near_dedup")

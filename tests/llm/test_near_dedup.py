@@ -73,3 +73,17 @@ def test_roots_of_a_long_path(spark):
     links = spark.range(300).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(900, 901), (901, 901)], "a long, b long"))
     got = {r.node: r.root for r in roots(links).collect()}
     assert got == {**{i: 0 for i in range(1, 301)}, 901: 900}
+
+
+def test_texts_that_share_a_long_passage(spark):
+    # Invented texts: a common passage makes up most of each, so many pairs come close to the threshold and few reach it.
+    rng = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = {}
+    for i in range(150):
+        own = [f"x{rng.randrange(10**6)}" for _ in range(rng.choice([12, 20, 30]))]
+        texts[2 * i] = f"{passage} {' '.join(own)}"
+        own[-1 - i % 3] = "other"
+        texts[2 * i + 1] = f"{passage} {' '.join(own)}"
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in texts.items()], SCHEMA)
+    assert {r[0]: tuple(r[1:]) for r in similar_documents(docs, size=4).collect()} == by_pairs(texts, 4)
