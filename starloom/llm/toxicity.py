@@ -14,7 +14,8 @@ of each label.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -53,24 +54,22 @@ class Odds:
     """Log odds of toxic against other texts for words and for groups of characters."""
 
     def __init__(self, texts: list[bytes], toxic: np.ndarray) -> None:
-        counts = [[Counter(), Counter()], [Counter(), Counter()]]
-        for text, y in zip(texts, toxic, strict=True):
-            words = set(words_of(text))
-            counts[y][0].update(words)
-            counts[y][1].update({g for x in words for g in _grams(x)})
         share = float(toxic.mean()) if len(toxic) else 0.0
 
-        def odds(kind: int) -> dict[bytes, float]:
-            clean, bad = counts[0][kind], counts[1][kind]
+        def odds(parts: Callable[[bytes], set[bytes]]) -> dict[bytes, float]:
+            clean, bad = Counter(), Counter()
+            for text, y in zip(texts, toxic, strict=True):
+                (bad if y else clean).update(parts(text))
             out = {}
-            for x in {*clean, *bad}:
+            for x in chain(clean, (x for x in bad if x not in clean)):
                 expected = share * (bad[x] + clean[x])
                 above = np.log((bad[x] + PRIOR) / (expected + PRIOR)) - np.log((clean[x] + PRIOR) / (bad[x] + clean[x] - expected + PRIOR))
                 if abs(above) > LEAST_ODDS:
                     out[x] = float(above)
             return out
 
-        self.words, self.grams = odds(0), odds(1)
+        self.words = odds(lambda text: {*words_of(text)})
+        self.grams = odds(lambda text: {g for x in {*words_of(text)} for g in _grams(x)})
 
     def inputs(self, word: bytes) -> tuple[float, ...]:
         grams = [self.grams.get(x, 0.0) for x in _grams(word)]
@@ -173,20 +172,25 @@ class Classifier:
             # A toxic text may hold a single toxic passage: learn from its most suspicious window.
             worst = int((values[:, :, 0] + values[:, :, 1]).max(axis=1).argmax())
             for i in {worst} if y else {worst, int(rng.integers(len(values)))}:
-                inputs.append(values[i])
+                inputs.append(values[i].copy())
                 labels.append(y)
         self.network.fit(np.stack(inputs), np.array(labels, np.float32))
-        logits = self._logits(texts)
+        logits = np.concatenate([self._logits(texts[i : i + 64]) for i in range(0, len(texts), 64)])
+        self.forget()
         order = np.argsort(logits)
         right = np.cumsum(np.where(toxic[order], -1, 1))
         cut = int(right.argmax())
         self.level = (logits[order[cut]] + logits[order[min(cut + 1, len(order) - 1)]]) / 2
 
+    def forget(self) -> None:
+        """Drop the remembered words."""
+        self.places: dict[bytes, int] = {}
+        self.gates = np.zeros((1, 6 * STATES), np.float32)
+
     def _logits(self, texts: list[bytes]) -> np.ndarray:
         """Logit of each text's worst window."""
         if not hasattr(self, "places") or len(self.places) > MEMORY:
-            self.places: dict[bytes, int] = {}
-            self.gates = np.zeros((1, 6 * STATES), np.float32)
+            self.forget()
         words = [words_of(x) for x in texts]
         new = [*{x for part in words for x in part}.difference(self.places)]
         if new:
