@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.exact_dedup import maybe_repeated, repeated_slots, slots_hit
 from starloom.llm.hashing import mix, prefix_sums, span_hash
-from starloom.llm.tables import join_groups, staged, text_or_empty
+from starloom.llm.tables import join_groups, passing_tables, staged, text_or_empty
 
 LENGTH = 100
 GRAM = 32
@@ -141,16 +141,18 @@ def _bucket_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repeated runs (all but the first of equal ones), and the first runs of buckets that still mix different strings."""
-    runs = staged(runs, "repeated_passages")
     place = F.struct("doc", "start", "row", "count", "lead", "slice")
-    kinds = staged(
-        runs.groupBy("bucket", "extent").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")), "repeated_passages"
-    )
-    copied = kinds.where("copies > 1").select("extent", "copies", F.struct("first.doc", "first.start").alias("earliest"))
-    likely = runs.where(maybe_repeated(runs, "extent"))
-    repeated = join_groups(likely, copied, "extent", "copies", runs.count()).where(F.struct("doc", "start") > F.col("earliest"))
-    mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    return repeated.select("doc", "row", "start", "count"), kinds.join(mixed, "bucket", "left_semi").select("first.*")
+    with passing_tables(runs.sparkSession, "repeated_passages") as passing:
+        runs = passing(runs)
+        kinds = passing(runs.groupBy("bucket", "extent").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
+        copied = kinds.where("copies > 1").select("extent", "copies", F.struct("first.doc", "first.start").alias("earliest"))
+        likely = runs.where(maybe_repeated(runs, "extent"))
+        repeated = join_groups(likely, copied, "extent", "copies", runs.count()).where(F.struct("doc", "start") > F.col("earliest"))
+        mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+        return (
+            staged(repeated.select("doc", "row", "start", "count"), "repeated_passages"),
+            staged(kinds.join(mixed, "bucket", "left_semi").select("first.*"), "repeated_passages"),
+        )
 
 
 def _refine(slices: DataFrame, width: int) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.workspace import job_root
@@ -10,18 +14,51 @@ from starloom.workspace import job_root
 #: A group holding at least one row in so many is joined by broadcast; there can be no more such groups than this.
 HOT_GROUPS = 10_000
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query that ends in here, instead of keeping them until they are garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def staged(frame: DataFrame, job: str) -> DataFrame:
     """Write ``frame`` to the shared workspace and read it back.
 
     Later steps then start from files that every executor can reach, so a lost
     executor costs the tasks it was running and not the steps before them.
+    Once written, the shuffle files behind the table have served their purpose and go.
     """
-    path = job_root(frame.sparkSession, f"llm/{job}")
-    frame.write.parquet(path)
+    return _write(frame, job_root(frame.sparkSession, f"llm/{job}"))
+
+
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    with _shuffles_dropped(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like :func:`staged`, for tables that only serve steps within the ``with`` block: at its end they are deleted."""
+    folder = job_root(spark, f"llm/{job}")
+    count = itertools.count()
+    try:
+        yield lambda frame: _write(frame, f"{folder}/{next(count)}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with one row per group, safe when one group holds a large share of the rows.
 
