@@ -41,23 +41,33 @@ def _slots(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (h & np.uint64(bits - 1)).astype(np.int64), ((h >> np.uint64(32)) & np.uint64(bits - 1)).astype(np.int64)
 
 
+def _packed(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that hold the given sorted slots, and in each of them the slots' bits."""
+    if not len(slots):
+        return slots, slots.astype(np.uint8)
+    place = slots >> 3
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    return place[first], np.bitwise_or.reduceat(np.left_shift(1, slots & 7).astype(np.uint8), first)
+
+
 def repeated_slots(hashes: DataFrame) -> np.ndarray:
     """First pass over a one-column frame of 64-bit hashes: the packed bits of slots hit at least twice."""
 
     def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = np.zeros(FILTER_BITS, np.uint8)  # 2 stands for any higher number
+        once, twice = (np.zeros(FILTER_BITS // 8, np.uint8) for _ in range(2))
         for batch in batches:
             first, second = _slots(batch.column(0).to_numpy(zero_copy_only=False), FILTER_BITS)
             # A hash whose two slots coincide counts once there.
             hit = np.sort(np.concatenate([first, second[second != first]]))
-            again = hit[times[hit] > 0]
-            times[hit] = 1
-            times[again] = 2
-            times[hit[1:][hit[1:] == hit[:-1]]] = 2
-        packed = [np.packbits(times >= x, bitorder="little").reshape(-1, SEGMENT_BYTES) for x in (1, 2)]
-        for i in np.flatnonzero(packed[0].any(axis=1)):
+            place, bits = _packed(hit)
+            twice[place] |= once[place] & bits
+            once[place] |= bits
+            place, bits = _packed(hit[1:][hit[1:] == hit[:-1]])
+            twice[place] |= bits
+        segments = [x.reshape(-1, SEGMENT_BYTES) for x in (once, twice)]
+        for i in np.flatnonzero(segments[0].any(axis=1)):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i], pa.int64()), *(pa.array([x[i].tobytes()], pa.binary()) for x in packed)], ["segment", "once", "twice"]
+                [pa.array([i], pa.int64()), *(pa.array([x[i].tobytes()], pa.binary()) for x in segments)], ["segment", "once", "twice"]
             )
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
