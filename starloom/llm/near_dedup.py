@@ -63,7 +63,7 @@ def shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, node`` (names the set; NULL if it is empty) and ``signature``."""
+    """``doc_id, text_hash, n_shingles, node`` (names the set; NULL if it is empty) and ``signature``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -78,11 +78,19 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                     smallest = np.minimum(smallest, (found[i : i + 4096] * _ORDERS).min(axis=1))
                 signatures.append((smallest >> np.uint64(32)).astype("<u4").tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "node", "signature"],
+                [
+                    batch.column("doc_id"),
+                    batch.column("text_hash"),
+                    pa.array(counts, pa.int64()),
+                    pa.array(nodes, pa.int64()),
+                    pa.array(signatures, pa.binary()),
+                ],
+                ["doc_id", "text_hash", "n_shingles", "node", "signature"],
             )
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, node long, signature binary")
+    return docs.withColumn("text_hash", F.xxhash64("bytes")).mapInArrow(
+        sign, "doc_id long, text_hash long, n_shingles long, node long, signature binary"
+    )
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -104,7 +112,7 @@ def _value(position: Column) -> Column:
 
 def _sets_of(nodes: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """``node, shingles`` of the given classes, from one text of each."""
-    heads = staged(nodes.distinct().join(classes, "node").select(F.col("head").alias("doc")).distinct(), "near_dedup")
+    heads = staged(nodes.distinct().join(classes, "node").select(F.col("head.doc")).distinct(), "near_dedup")
     chosen = docs.join(broadcast_if_few(heads), "doc", "left_semi")
     return staged(_full_sets(chosen, size).dropDuplicates(["node"]), "near_dedup")
 
@@ -199,25 +207,16 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return staged(join_groups(labelled.drop("size", "pivot"), open_nodes, "path", "size", members.count()), "near_dedup")
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
-
-    Documents are linked when 100 * intersection >= ``percent`` * union of
-    their sets of ``size``-word shingles.  ``component_id`` is the smallest
-    ``doc_id`` that links lead to, and that document is the one kept.  Texts
-    without words are linked with nothing, and texts shorter than a shingle
-    count as one shingle.  Repeated rows share their decision.  Documents with
-    a NULL id take the component of the texts they are linked with; without
-    such a partner, ``component_id`` is NULL and they are kept.  An empty table
-    gives an empty result; other columns are not read.
-    """
+def _decisions(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component_id`` and ``stays``, which marks one text of each group, also where ids are NULL or shared."""
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), text_or_empty(text).cast("binary").alias("bytes"))
     signed = staged(_sets(rows, size), "near_dedup")
-    order = F.coalesce("doc_id", F.lit(2**63 - 1))
+    order = F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc")
+    place = F.struct(order, "text_hash")
     classes = staged(
-        signed.where("node is not null").groupBy("node").agg(F.min(order).alias("head"), F.min("signature").alias("signature")), "near_dedup"
+        signed.where("node is not null").groupBy("node").agg(F.min(place).alias("head"), F.min("signature").alias("signature")), "near_dedup"
     )
-    by_id = rows.select(order.alias("doc"), "bytes")
+    by_id = rows.select(order, "bytes")
     least = int(SIGNATURE * (percent / 100 - MARGIN))
 
     branches = F.explode(F.sequence(F.lit(0), F.lit(ROOT_BRANCHES - 1)))
@@ -256,20 +255,38 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = staged(labelled.join(smallest, "root").select("node", "component"), "near_dedup")
     copies = staged(signed.groupBy("node").agg(F.count(F.lit(1)).alias("copies")).join(found, "node"), "near_dedup")
     joined = join_groups(signed.drop("signature").where("node is not null"), copies, "node", "copies", signed.count())
-    component = F.when(F.col("component") < 2**63 - 1, F.col("component"))
-    return (
-        joined.select("doc_id", "n_shingles", component.alias("component_id"))
-        .unionByName(signed.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    component = F.when(F.col("component.doc") < 2**63 - 1, F.col("component.doc"))
+    return joined.select(
+        "doc_id", "text_hash", "n_shingles", component.alias("component_id"), (place == F.col("component")).alias("stays")
+    ).unionByName(
+        signed.where("node is null").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("stays"))
     )
 
 
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    Documents are linked when 100 * intersection >= ``percent`` * union of
+    their sets of ``size``-word shingles.  ``component_id`` is the smallest
+    ``doc_id`` that links lead to, and that document is the one kept.  Texts
+    without words are linked with nothing, and texts shorter than a shingle
+    count as one shingle.  Repeated rows share their decision.  Documents with
+    a NULL id take the component of the texts they are linked with; without
+    such a partner, ``component_id`` is NULL and they are kept.  An empty table
+    gives an empty result; other columns are not read.
+    """
+    found = _decisions(docs, key, text, size, percent).select("doc_id", "n_shingles", "component_id")
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that :func:`similar_documents` keeps, all columns unchanged.
+    """One document of each group that :func:`similar_documents` links, all columns unchanged.
 
-    Repeated rows are kept or dropped together.
+    The one with the smallest id stays; NULL ids come last.  Texts that share an
+    id, or have none, are told apart by their content.  Rows equal in both are
+    kept or dropped together.
     """
-    dropped = staged(similar_documents(docs, key, text, size, percent).where(~F.col("kept")).select("doc_id").distinct(), "near_dedup")
-    known = docs.where(F.col(key).isNotNull())
-    kept = known.join(broadcast_if_few(dropped), known[key] == dropped["doc_id"], "left_anti")
-    return kept.unionByName(docs.where(F.col(key).isNull()))
+    decided = _decisions(docs, key, text, size, percent)
+    dropped = staged(decided.where(~F.col("stays")).select("doc_id", "text_hash").distinct(), "near_dedup")
+    same = docs[key].cast("long").eqNullSafe(dropped["doc_id"]) & (F.xxhash64(text_or_empty(docs[text]).cast("binary")) == dropped["text_hash"])
+    return docs.join(broadcast_if_few(dropped), same, "left_anti")

@@ -7,7 +7,7 @@ import re
 
 from starloom.llm import near_dedup
 from starloom.llm.links import roots
-from starloom.llm.near_dedup import similar_documents
+from starloom.llm.near_dedup import drop_similar, similar_documents
 
 SCHEMA = "doc_id long, text string, node string, size int"
 
@@ -87,3 +87,27 @@ def test_texts_that_share_a_long_passage(spark):
         texts[2 * i + 1] = f"{passage} {' '.join(own)}"
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in texts.items()], SCHEMA)
     assert {r[0]: tuple(r[1:]) for r in similar_documents(docs, size=4).collect()} == by_pairs(texts, 4)
+
+
+def test_one_text_of_each_group_stays(spark):
+    # Invented texts, some without an id and two different ones that share one.
+    text = " ".join(f"w{i}" for i in range(100))
+    other = " ".join(f"v{i}" for i in range(100))
+    docs = spark.createDataFrame(
+        [
+            (3, text, "a", 1),
+            (7, f"{text} more", "b", 1),
+            (7, "a clean text that shares its id with a copy", "c", 1),
+            (None, f"{text} again", "d", 1),
+            (None, other, "e", 1),
+            (None, f"{other} more", "f", 1),
+            (None, None, "g", 1),
+            (9, "", "h", 1),
+        ],
+        SCHEMA,
+    )
+    got = drop_similar(docs)
+    assert got.columns == docs.columns
+    stay = sorted(r.node for r in got.collect())
+    assert stay in (["a", "c", x, "g", "h"] for x in "ef")
+    assert drop_similar(docs.limit(0)).collect() == []
