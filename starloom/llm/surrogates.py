@@ -22,16 +22,17 @@ from starloom.llm.tables import join_groups, staged
 
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Г-н|Г-жа"
 CREDENTIAL = r"(?:(?i:password|passwd|secret|token|api_key)\s*[=:]\s*[\"']?)"
+#: Each kind starts with the cheapest test that rules out most places of a text; looking back comes after it.
+#: An address starts where a run of its letters does, or where the match before ended within one.
 PATTERN = "|".join(
     [
-        r"[\p{L}\d._%+-]+@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",
-        CREDENTIAL + r"[A-Za-z0-9_/+-]{8,}",
-        r"\bAKIA[0-9A-Z]{16}\b",
+        r"(?:\G|(?<![\p{L}\d._%+-]))[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",
+        r"(?=[pstaPSTA])" + CREDENTIAL + r"[A-Za-z0-9_/+-]{8,}",
+        r"(?=AKIA)\b[0-9A-Z]{20}\b",
         r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",
-        r"(?<!\d)[3-6]\d{3}(?:[ -]?\d{4}){3}(?!\d)",
-        r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-        rf"(?<=\b(?:{TITLES})\.? )\p{{Lu}}\p{{Ll}}+",
-        rf"(?<=\b(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}{{1,40}} )\p{{Lu}}\p{{Ll}}+",
+        r"(?=[3-6])(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
+        r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
+        rf"(?=\p{{Lu}})(?<= )(?:(?<=\b(?:{TITLES})\.? )|(?<=\b(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}{{1,40}} ))\p{{Lu}}\p{{Ll}}+",
     ]
 )
 #: What stays as it is before and after the part that is replaced.
@@ -100,13 +101,18 @@ def surrogate(value: Column, key: str) -> Column:
     ).otherwise(drawn)
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """``rows`` over all cores: drawing takes long for a table that is small enough to lie in one file."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _draws(values: DataFrame, key: str) -> DataFrame:
     """``identity, draw``: which draw gives each entity a surrogate that no other entity has or is."""
     known = staged(values.groupBy("identity").agg(F.min("value").alias("spelling")), "surrogates")
     settled = None
     open_draws = known.withColumn("draw", F.lit(0))
     while True:
-        tried = staged(open_draws.withColumn("result", _identity(surrogate(F.col("spelling"), key))), "surrogates")
+        tried = staged(_shared(open_draws).withColumn("result", _identity(surrogate(F.col("spelling"), key))), "surrogates")
         rivals = tried.select("result", F.struct(F.lit(1).alias("late"), "identity").alias("owner")).unionByName(
             known.select(F.col("identity").alias("result"), F.struct(F.lit(0).alias("late"), "identity").alias("owner"))
         )
@@ -140,7 +146,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     mentions = with_data.select("row", F.posexplode("found").alias("place", "value"))
     values = staged(mentions.groupBy("value").agg(F.count(F.lit(1)).alias("mentions")).withColumn("identity", _identity(F.col("value"))), "surrogates")
     drawn = values.join(_draws(values, key), "identity")
-    replaced = staged(drawn.select("value", "mentions", surrogate(F.col("value"), key).alias("new")), "surrogates")
+    replaced = staged(_shared(drawn).select("value", "mentions", surrogate(F.col("value"), key).alias("new")), "surrogates")
     per_row = join_groups(mentions, replaced, "value", "mentions", with_data.count()).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("place", "new"))).alias("drawn")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -127,6 +128,16 @@ def test_credentials_in_any_case(spark):
         assert r.n_replaced == 1 and r.text.startswith(f"set {r.name}") and r.text.endswith(" here") and values[r.name] not in r.text
 
 
+def test_personal_data_is_found_in_linear_time(spark):
+    # Made-up texts: one run of letters without end, and many words that could follow a title.
+    texts = [F.repeat(F.lit("ab1"), 100_000), F.repeat(F.lit("Some Words of 12 and "), 100_000), F.lit("x.Ann@a.example.com_y.Bob@b.example.com Mr Lee Wu Li")]
+    docs = spark.range(3).select("id", F.array(*texts)[F.col("id").cast("int")].alias("text"))
+    started = time.monotonic()
+    found = {r.id: r.found for r in docs.select("id", F.regexp_extract_all("text", F.lit(surrogates.PATTERN), F.lit(0)).alias("found")).collect()}
+    assert time.monotonic() - started < 10
+    assert found == {0: [], 1: [], 2: ["x.Ann@a.example.com", "_y.Bob@b.example.com", "Lee", "Wu"]}
+
+
 def test_budget_goes_to_siblings_first():
     supply = {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "z"): 100.0}
     assert mixing.share_budget(supply, {}, 100) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
