@@ -1,7 +1,7 @@
 """Landed review files loaded as they arrive.
 
-The landing folder is a stream of file names, one file per micro-batch, oldest
-first; the contents are then read in splits by the batch loader.  A file within
+The landing folder is a stream of file names, oldest first; the contents of all
+files of a micro-batch are then read together by the batch loader.  A file within
 the bad-record budget replaces ``raw.order_reviews`` (stamped with one
 ``_loaded_at``), a file over it is skipped.  The stream's checkpoint records
 which files were read, so a restart loads no file twice and a restart without
@@ -16,21 +16,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.ingestion import RAW, REVIEW_LAYOUT
-from starloom.sources.csv_files import DEFAULT_BUDGET, load_csv
+from starloom.sources.csv_files import DEFAULT_BUDGET, load_csv_files
 from starloom.sources.store import TableStore
 from starloom.streaming.feed import run_stream
 
 log = logging.getLogger("starloom")
 
+#: Files that are loaded together.
+FILES_PER_BATCH = 1000
+
 
 def arrivals_handler(store: TableStore, table: str = "order_reviews", max_bad_records: int = DEFAULT_BUDGET, at: datetime | str | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("path", "modificationTime").collect()  # one file, by the stream's setting
-        for i, file in enumerate(sorted(files, key=lambda x: (x["modificationTime"], x["path"]))):
-            key = f"{batch_id:012d}-{i:04d}"
-            result = load_csv(store.spark, file["path"], table, REVIEW_LAYOUT, store, RAW, max_bad_records, at, key)
+        files = batch.select("path", "modificationTime").collect()  # names only, and no more than the stream's setting
+        paths = [f["path"] for f in sorted(files, key=lambda x: (x["modificationTime"], x["path"]))]
+        results = load_csv_files(store.spark, [(p, table) for p in paths], REVIEW_LAYOUT, store, RAW, max_bad_records, at, f"{batch_id:012d}")
+        for path, result in zip(paths, results, strict=True):
             if result.status != "loaded":
-                log.warning("skipped %s: %d bad records", file["path"], result.rows_rejected)
+                log.warning("skipped %s: %d bad records", path, result.rows_rejected)
 
     return handle
 
@@ -40,7 +43,7 @@ def ingest_arrivals(spark: SparkSession, landing_dir: str, store: TableStore, ch
     stream = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .load(landing_dir)
         .select("path", "modificationTime")
     )
