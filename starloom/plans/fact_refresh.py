@@ -42,19 +42,19 @@ class ItemFact:
         """
         orders = latest_rows(extract.where(F.col(KEY).isNotNull()).distinct())
         near = self.fact.touched(orders)
-        seen = self.seen.read(near).select(KEY, F.col(RUN).alias("__seen"))
+        seen = self.seen.read(near).select(KEY, F.col(RUN).alias("__seen")).hint("merge")
         orders = orders.join(seen, KEY, "left").where(F.col("__seen").isNull() | (F.col("__seen") <= F.col(RUN))).drop("__seen")
         orders = written(orders, "item_fact_refresh")
 
-        items = self.items.read(near).join(orders.select(KEY), KEY, "left_semi")
-        rebuilt = marts.fct_order_items(items, staging.stg_orders(orders))
+        items = self.items.read(near).join(orders.select(KEY).hint("merge"), KEY, "left_semi")
+        rebuilt = marts.fct_order_items(items, staging.stg_orders(orders).hint("merge"))
         stored = self.fact.read(near)
         # Orders whose rows, taken together, are not the stored ones.
         sums = lambda rows, sign: rows.select(KEY, F.lit(sign).alias("n"), (F.xxhash64(*stored.columns).cast("decimal(20,0)") * sign).alias("h"))
-        both = sums(rebuilt, 1).unionByName(sums(stored.join(orders.select(KEY), KEY, "left_semi"), -1))
+        both = sums(rebuilt, 1).unionByName(sums(stored.join(orders.select(KEY).hint("merge"), KEY, "left_semi"), -1))
         changed = both.groupBy(KEY).agg(F.sum("n").alias("n"), F.sum("h").alias("h")).where("n != 0 OR h != 0").select(KEY)
         changed = written(changed, "item_fact_refresh")
-        buckets = self.fact.update(changed, rebuilt.join(changed, KEY, "left_semi"))
+        buckets = self.fact.update(changed, rebuilt.join(changed.hint("merge"), KEY, "left_semi"))
         self.seen.update(orders, orders.select(KEY, RUN), near)
         return buckets
 
