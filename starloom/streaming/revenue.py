@@ -28,9 +28,9 @@ def revenue_by_day(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def streaming_revenue(spark: SparkSession, items_dir: str, orders: DataFrame, store: TableStore, checkpoint: str, job: str = "revenue_by_day") -> DataFrame:
+def streaming_revenue(spark: SparkSession, items_dir: str, orders: DataFrame, store: TableStore, checkpoint: str, job: str = "revenue_by_day", files_per_batch: int = 1) -> DataFrame:
     """Run the revenue stream over every landed item file and return the day table."""
-    stream = spark.readStream.schema(ORDER_ITEMS).option("maxFilesPerTrigger", 1).parquet(items_dir)
+    stream = spark.readStream.schema(ORDER_ITEMS).option("maxFilesPerTrigger", files_per_batch).parquet(items_dir)
     agg = revenue_by_day(stream, orders)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
